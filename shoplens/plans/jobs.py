@@ -253,3 +253,84 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.category_conversion(clean_events(spark, data_dir))
+
+
+# Audit log queries.
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import audit
+    from shoplens.sources import read_job_runs
+
+    return audit.run_summary(read_job_runs(spark, data_dir))
+
+
+def resume_unfinished_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import audit
+    from shoplens.sources import read_job_runs
+
+    return audit.resume_unfinished_jobs(read_job_runs(spark, data_dir))
+
+
+def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import audit
+    from shoplens.sources import read_job_runs
+
+    return audit.job_run_stats(read_job_runs(spark, data_dir))
+
+
+# Classifier.
+
+def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    return classifier.event_features(staged_events(spark, data_dir))
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    return classifier.label_encode(classifier.event_features(staged_events(spark, data_dir)))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    features = classifier.event_features(staged_events(spark, data_dir))
+    return classifier.assemble_features(classifier.label_encode(features))
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    return classifier.split_train_test(staged_events(spark, data_dir))
+
+
+def majority_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    return classifier.majority_class_share(staged_events(spark, data_dir))
+
+
+def predict_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    return classifier.predict_event_type(staged_events(spark, data_dir))
+
+
+def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    return classifier.classification_accuracy(classifier.predict_event_type(staged_events(spark, data_dir)))
+
+
+def event_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import classifier
+
+    return classifier.event_classifier_job(stage_raw_events(spark, data_dir))
+
+
+def train_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted model described per event type: code, trees, training rows of that type."""
+    from shoplens.plans import classifier
+
+    return classifier.train_event_classifier(staged_events(spark, data_dir))
