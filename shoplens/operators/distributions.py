@@ -144,7 +144,11 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     All pairs come from one aggregation pass.
     """
     columns = columns or CORRELATION_COLUMNS
-    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    # Shift each column by its minimum, in its own type, before widening to
+    # double: ids near 2e18 then keep their low digits and the co-moments do
+    # not cancel. Correlation does not change under a shift.
+    shifts = df.agg(*[F.min(c).alias(c) for c in columns])
+    values = df.select(*[(F.col(c) - shifts.select(c).scalar()).cast("double").alias(c) for c in columns])
     aggs = []
     for i, a in enumerate(columns):
         for b in columns[i:]:

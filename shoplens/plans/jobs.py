@@ -334,3 +334,81 @@ def train_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.plans import classifier
 
     return classifier.train_event_classifier(staged_events(spark, data_dir))
+
+
+# Jobs that write tables under the session's shared folder (see shoplens.storage).
+
+def clean_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw export into a stored clean table and return the stored rows."""
+    from shoplens.plans import clean_table
+    from shoplens.storage import run_dir
+
+    path = run_dir(spark, "clean_events")
+    clean_table.write_clean_table(read_shop_events(spark, data_dir), path)
+    return clean_table.read_clean_table(spark, path)
+
+
+def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean table of the main export, merge the late delivery into it, return the table."""
+    from shoplens.plans import clean_table
+    from shoplens.sources import read_late_events
+    from shoplens.storage import run_dir
+
+    path = run_dir(spark, "clean_events")
+    clean_table.write_clean_table(read_shop_events(spark, data_dir), path)
+    clean_table.merge_events(spark, read_late_events(spark, data_dir), path)
+    return clean_table.read_clean_table(spark, path)
+
+
+def export_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the staged events as one CSV file and return the rows read back from it."""
+    from shoplens.plans import exports
+    from shoplens.storage import run_dir
+
+    return exports.export_staged_csv(spark, staged_events(spark, data_dir), run_dir(spark, "staged_csv"))
+
+
+def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the clean events as one CSV file and return the rows read back from it."""
+    from shoplens.plans import exports
+    from shoplens.storage import run_dir
+
+    return exports.export_clean_csv(spark, clean_events(spark, data_dir), run_dir(spark, "clean_csv"))
+
+
+def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events cleaning rejects, with their reason, to a quarantine table; return it."""
+    from shoplens.schema import EVENT_COLUMNS
+    from shoplens.storage import run_dir
+
+    path = run_dir(spark, "quarantine")
+    cleaning.rejected_events(read_shop_events(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*EVENT_COLUMNS, "reason")
+
+
+def audited_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run top brands, record count and the clean export under audit; return the appended log rows."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import audit
+    from shoplens.sources.csv import write_csv_repartitioned
+    from shoplens.storage import run_dir
+
+    audit_path = run_dir(spark, "audit_log")
+
+    def brands() -> int:
+        return len(top_brands(spark, data_dir).collect())
+
+    def count() -> int:
+        return len(record_count(spark, data_dir).collect())
+
+    def export() -> int:
+        seen = Observation("exported")
+        rows = clean_events(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
+        write_csv_repartitioned(rows, run_dir(spark, "clean_csv"), files=1)
+        return int(seen.get["rows"])
+
+    for name, job in (("top_brands", brands), ("record_count", count), ("export_clean_csv", export)):
+        audit.audited_run(spark, name, job, audit_path)
+    return spark.read.parquet(audit_path)

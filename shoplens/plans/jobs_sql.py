@@ -7,8 +7,11 @@ with Spark's. Integer text is checked against a pattern before casting,
 because DuckDB would round '12.7' where the jobs return null.
 """
 
-# Raw shop events to staged events.
-STAGED_EVENTS_SQL = """
+
+
+def _staged_from(source: str) -> str:
+    """Raw events of ``source`` (a table or a parenthesised query) to staged events."""
+    return f"""
 SELECT
   TRY_CAST(event_time AS TIMESTAMP) AS eventTime,
   NULLIF(trim(event_type), '') AS eventType,
@@ -19,13 +22,19 @@ SELECT
   CAST(price AS FLOAT) AS price,
   TRY_CAST(user_id AS INTEGER) AS userId,
   NULLIF(trim(user_session), '') AS userSession
-FROM shop_events
+FROM {source}
 WHERE event_time IS NOT NULL AND event_type IS NOT NULL
   AND product_id IS NOT NULL AND user_id IS NOT NULL
 """
 
-# Staged events, deduplicated, filled and filtered.
-CLEAN_EVENTS_SQL = f"""
+
+_VALID = """price > 0 AND NOT isnan(price) AND productId IS NOT NULL AND userId <> 0
+  AND brand <> '' AND eventType IN ('view', 'cart', 'purchase')"""
+
+
+def _clean_from(source: str) -> str:
+    """Raw events of ``source`` to clean events: staged, deduplicated, filled, filtered."""
+    return f"""
 SELECT * FROM (
   SELECT eventTime, eventType, productId, categoryId,
     coalesce(categoryCode, 'electronics.smartphone') AS categoryCode,
@@ -33,10 +42,44 @@ SELECT * FROM (
     coalesce(price, CAST(0 AS FLOAT)) AS price,
     coalesce(userId, 0) AS userId,
     userSession
-  FROM (SELECT DISTINCT * FROM ({STAGED_EVENTS_SQL}))
+  FROM (SELECT DISTINCT * FROM ({_staged_from(source)}))
 )
-WHERE price > 0 AND NOT isnan(price) AND productId IS NOT NULL AND userId <> 0
-  AND brand <> '' AND eventType IN ('view', 'cart', 'purchase')
+WHERE {_VALID}
+"""
+
+
+# Raw shop events to staged events.
+STAGED_EVENTS_SQL = _staged_from("shop_events")
+
+# Staged events, deduplicated, filled and filtered.
+CLEAN_EVENTS_SQL = _clean_from("shop_events")
+
+# The clean table of the main export and the late delivery together.
+MERGE_LATE_EVENTS_SQL = _clean_from("(SELECT * FROM shop_events UNION ALL SELECT * FROM late_events)")
+
+EXPORT_STAGED_CSV_SQL = STAGED_EVENTS_SQL
+EXPORT_CLEAN_CSV_SQL = CLEAN_EVENTS_SQL
+
+# Rejected raw events with the first rule they fail.
+QUARANTINE_REJECTED_EVENTS_SQL = f"""
+SELECT TRY_CAST(event_time AS TIMESTAMP) AS eventTime, NULLIF(trim(event_type), '') AS eventType,
+  TRY_CAST(product_id AS INTEGER) AS productId, category_id AS categoryId,
+  NULLIF(trim(category_code), '') AS categoryCode, NULLIF(trim(brand), '') AS brand,
+  CAST(price AS FLOAT) AS price, TRY_CAST(user_id AS INTEGER) AS userId,
+  NULLIF(trim(user_session), '') AS userSession, 'missing_field' AS reason
+FROM shop_events
+WHERE event_time IS NULL OR event_type IS NULL OR product_id IS NULL OR user_id IS NULL
+UNION ALL
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'bad_price'
+    WHEN productId IS NULL THEN 'bad_product'
+    WHEN userId IS NULL OR userId = 0 THEN 'bad_user'
+    WHEN coalesce(brand, 'Realme') = '' THEN 'bad_brand'
+    WHEN eventType IS NULL OR eventType NOT IN ('view', 'cart', 'purchase') THEN 'bad_type'
+  END AS reason
+  FROM (SELECT DISTINCT * FROM ({STAGED_EVENTS_SQL})))
+WHERE reason IS NOT NULL
 """
 
 _CLEAN = f"WITH clean AS ({CLEAN_EVENTS_SQL})"
@@ -86,8 +129,7 @@ SELECT * FROM (
     coalesce(brand, 'Realme') AS brand, coalesce(price, CAST(0 AS FLOAT)) AS price,
     coalesce(userId, 0) AS userId, userSession
   FROM ({STAGED_EVENTS_SQL}))
-WHERE price > 0 AND NOT isnan(price) AND productId IS NOT NULL AND userId <> 0
-  AND brand <> '' AND eventType IN ('view', 'cart', 'purchase')
+WHERE {_VALID}
 """
 
 _INT_TEXT = "'^[+-]?[0-9]+$'"
@@ -267,8 +309,10 @@ FROM clean JOIN f ON {_MAIN} = f.main_category
 WHERE CAST(price AS DOUBLE) < lower_fence OR CAST(price AS DOUBLE) > upper_fence"""
 
 _VARS = ["price", "userId", "productId", "categoryId"]
+# Each variable is shifted by its minimum in its own type before widening to
+# double (exact for ids near 2e18); correlation does not change under a shift.
 CORRELATION_MATRIX_SQL = _CLEAN + ", v AS (SELECT " + ", ".join(
-    f"CAST({c} AS DOUBLE) AS {c}" for c in _VARS
+    f"CAST({c} - (SELECT min({c}) FROM clean) AS DOUBLE) AS {c}" for c in _VARS
 ) + " FROM clean) " + " UNION ALL ".join(
     f"""SELECT '{a}' AS col_a, '{b}' AS col_b, CASE
       WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 THEN NULL
