@@ -412,3 +412,11 @@ def audited_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, job in (("top_brands", brands), ("record_count", count), ("export_clean_csv", export)):
         audit.audited_run(spark, name, job, audit_path)
     return spark.read.parquet(audit_path)
+
+
+def behavior_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole behaviour report from the raw export; returns its index of results."""
+    from shoplens.plans import report
+    from shoplens.storage import run_dir
+
+    return report.write_behavior_report(spark, read_shop_events(spark, data_dir), run_dir(spark, "behavior_report"))
