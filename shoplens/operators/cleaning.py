@@ -81,15 +81,23 @@ def trim_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: trim_to_null(F.col(c)) for c in columns})
 
 
+def staged_columns(raw: DataFrame) -> list[Column]:
+    """The staged columns as expressions over raw columns: cast, renamed, text trimmed."""
+    out = []
+    for raw_name, name in RAW_TO_STAGED.items():
+        target = STAGED_TYPES[name]
+        expr = trim_to_null(F.col(raw_name)) if isinstance(target, T.StringType) else _typed(F.col(raw_name), target)
+        out.append(expr.alias(name))
+    return out
+
+
 def stage_events(raw: DataFrame) -> DataFrame:
-    """Raw export to staged events: required fields present, typed, renamed, trimmed."""
-    return (
-        raw.transform(drop_missing_keys)
-        .transform(cast_columns)
-        .transform(rename_columns)
-        .transform(trim_strings, STRING_COLUMNS)
-        .select(*EVENT_COLUMNS)
-    )
+    """Raw export to staged events: required fields present, typed, renamed, trimmed.
+
+    Equivalent to ``drop_missing_keys``, ``cast_columns``, ``rename_columns`` and
+    ``trim_strings`` in that order, planned as one filter and one projection.
+    """
+    return drop_missing_keys(raw).select(*staged_columns(raw))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -160,8 +168,12 @@ def filter_valid_events(df: DataFrame, event_types: list[str] | None = None) ->
 
 
 def clean_events(staged: DataFrame) -> DataFrame:
-    """Staged events to the clean table: deduplicate, fill, filter."""
-    return staged.transform(drop_duplicate_rows).transform(fill_defaults).transform(filter_valid_events)
+    """Staged events to the clean table: deduplicate, fill, filter (one projection, one filter)."""
+    deduplicated = drop_duplicate_rows(staged)
+    filled = _filled_columns(deduplicated)
+    return deduplicated.select(
+        *[filled.get(c, F.col(c)).alias(c) for c in deduplicated.columns]
+    ).where(valid_event_condition())
 
 
 def clean_raw(raw: DataFrame) -> DataFrame:
