@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import main_category
 from shoplens.operators.joins import join_bounded, join_small
-from shoplens.operators.rankings import top_categories
+from shoplens.operators.rankings import top_categories, top_n
+from shoplens.storage import shared_dir
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -38,17 +39,28 @@ def top_category_prices(df: DataFrame, n: int = 5) -> DataFrame:
     return join_bounded(_category_prices(df), top, "main_category", "left_semi")
 
 
-def category_median_price(df: DataFrame, n: int = 5) -> DataFrame:
-    """Exact median event price of each of the n largest main categories."""
-    return top_category_prices(df, n).groupBy("main_category").agg(
-        F.median("price").alias("median_price")
-    )
+def price_weights(df: DataFrame) -> DataFrame:
+    """(main_category, price, weight): the events reduced to one row per category and price.
+
+    One pass with partial aggregation; the result grows with the catalogue's
+    distinct prices, not with events, and is materialised in the shared folder
+    because the quartile, fence and whisker steps all read it.
+    """
+    shared_dir(df.sparkSession)
+    weights = _category_prices(df).groupBy("main_category", "price").agg(F.count(F.lit(1)).alias("weight"))
+    return weights.checkpoint(eager=True)
+
+
+def _top_weights(weights: DataFrame, n: int) -> DataFrame:
+    sizes = weights.groupBy("main_category").agg(F.sum("weight").alias("count"))
+    top = top_n(sizes, "count", n).select("main_category")
+    return join_bounded(weights, top, "main_category", "left_semi")
 
 
-def _quartiles(prices: DataFrame) -> DataFrame:
-    q = F.percentile("price", QUARTILES)
+def _weighted_quartiles(weights: DataFrame) -> DataFrame:
+    q = F.percentile("price", QUARTILES, F.col("weight"))
     return (
-        prices.groupBy("main_category")
+        weights.groupBy("main_category")
         .agg(q.alias("_q"))
         .select(
             "main_category",
@@ -59,6 +71,14 @@ def _quartiles(prices: DataFrame) -> DataFrame:
     )
 
 
+def category_median_price(df: DataFrame, n: int = 5) -> DataFrame:
+    """Exact median event price of each of the n largest main categories."""
+    top = _top_weights(price_weights(df), n)
+    return top.groupBy("main_category").agg(
+        F.percentile("price", 0.5, F.col("weight")).alias("median_price")
+    )
+
+
 def _with_fences(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     return quartiles.withColumns(
@@ -74,11 +94,12 @@ def category_box_stats(df: DataFrame, n: int = 5) -> DataFrame:
     """Quartiles, IQR, 1.5 IQR fences and whiskers of prices per large main category.
 
     Quartiles interpolate linearly at position p * (count - 1). A whisker is the
-    most extreme price inside its fence, but never inside the box.
+    most extreme price inside its fence, but never inside the box. The events
+    are read once, into the (category, price, weight) table.
     """
-    prices = top_category_prices(df, n)
-    stats = _with_fences(_quartiles(prices))
-    fenced = join_bounded(prices, stats.select("main_category", "lower_fence", "upper_fence"), "main_category")
+    weights = _top_weights(price_weights(df), n)
+    stats = _with_fences(_weighted_quartiles(weights))
+    fenced = join_bounded(weights, stats.select("main_category", "lower_fence", "upper_fence"), "main_category")
     reach = fenced.groupBy("main_category").agg(
         F.min(F.when(F.col("price") >= F.col("lower_fence"), F.col("price"))).alias("_lo"),
         F.max(F.when(F.col("price") <= F.col("upper_fence"), F.col("price"))).alias("_hi"),
@@ -122,7 +143,7 @@ def price_outliers(df: DataFrame, k: float = 1.5) -> DataFrame:
     Fences are computed for every main category; the fence table has one row
     per category and is broadcast after a size check.
     """
-    fences = _with_fences(_quartiles(_category_prices(df)), k).select(
+    fences = _with_fences(_weighted_quartiles(price_weights(df)), k).select(
         "main_category", "lower_fence", "upper_fence"
     )
     events = df.withColumn("main_category", main_category("categoryCode"))
@@ -180,20 +201,31 @@ def price_density(df: DataFrame, points: int = 200, bw_factor: float = 0.2) -> D
     point. The summary numbers are scalar subqueries, computed once and used as
     constants. No rows when h is null or zero.
     """
-    prices = df.select(F.col("price").cast("double").alias("p")).where(F.col("p").isNotNull())
-    stats = prices.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.lit(bw_factor) * F.stddev_samp("p")).alias("h"),
+    shared_dir(df.sparkSession)
+    weights = (
+        df.select(F.col("price").cast("double").alias("p"))
+        .where(F.col("p").isNotNull())
+        .groupBy("p")
+        .agg(F.count(F.lit(1)).alias("w"))
+        .checkpoint(eager=True)
+    )
+    # Count, mean, sample deviation, min and max from the (price, weight) rows.
+    w = F.col("w").cast("double")
+    stats = weights.agg(
+        F.sum("w").alias("n"),
+        (F.sum(w * F.col("p")) / F.sum(w)).alias("mean"),
         F.min("p").alias("lo"),
         F.max("p").alias("hi"),
     )
     n = stats.select("n").scalar()
-    h = stats.select("h").scalar()
+    spread = weights.agg(
+        F.try_divide(F.sum(w * F.pow(F.col("p") - stats.select("mean").scalar(), 2)), F.sum(w) - 1).alias("var")
+    )
+    h = F.lit(bw_factor) * F.sqrt(spread.select("var").scalar())
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
     start = lo - F.lit(3.0) * h
     step = (hi - lo + F.lit(6.0) * h) / F.lit(points - 1)
-    weights = prices.groupBy("p").agg(F.count(F.lit(1)).alias("w"))
     grid = weights.where(h > 0).select("p", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
     x = start + F.col("grid_index") * step
     kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((x - F.col("p")) / h, 2))

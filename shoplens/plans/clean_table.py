@@ -56,16 +56,43 @@ def clean_for_storage(staged_distinct: DataFrame) -> DataFrame:
     )
 
 
+# Files per day partition: each day is spread over this many write tasks, so
+# a busy day does not land in one task. Size it so a file holds about 1 GB.
+FILES_PER_DAY = 16
+
+
+def _bucket(files_per_day: int):
+    """A hash bucket of the row's nine staged values; equal rows share a bucket."""
+    price = F.col("price")
+    # Normalise -0.0 and NaN so rows equal for the deduplication hash alike.
+    price_key = F.when(~F.isnan(price), price + F.lit(0.0))
+    values = [price_key if c == "price" else F.col(c) for c in EVENT_COLUMNS]
+    return F.pmod(F.xxhash64(*values), F.lit(files_per_day)).cast("int")
+
+
+def _clustered(staged: DataFrame, files_per_day: int) -> DataFrame:
+    """Distinct staged rows, clustered by (day, bucket) for the partitioned write.
+
+    The deduplication groups by the nine columns plus the day and bucket, which
+    are functions of them; hash-partitioning on (day, bucket) satisfies that
+    grouping, so one shuffle both removes repeats and clusters rows by day.
+    """
+    keyed = staged.withColumns(
+        {PARTITION_COLUMN: event_day("eventTime"), "_bucket": _bucket(files_per_day)}
+    )
+    return keyed.repartition(PARTITION_COLUMN, "_bucket").distinct().drop("_bucket", PARTITION_COLUMN)
+
+
 def _write(rows: DataFrame, path: str, mode: str) -> None:
     rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
-def write_clean_table(raw: DataFrame, path: str) -> None:
+def write_clean_table(raw: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
     """Clean raw events and store them at ``path``, replacing what was there.
 
     Overwriting makes a rerun after a stop leave neither partial nor doubled rows.
     """
-    rows = clean_for_storage(drop_duplicate_rows(stage_events(raw)))
+    rows = clean_for_storage(_clustered(stage_events(raw), files_per_day))
     _write(rows, path, "overwrite")
 
 

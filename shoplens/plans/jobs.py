@@ -24,6 +24,16 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_raw(read_shop_events(spark, data_dir))
 
 
+def clean_events_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events materialised once in the shared folder, for operators that
+    read their input more than once: the deduplication shuffle then runs once,
+    and the lineage is cut."""
+    from shoplens.storage import shared_dir
+
+    shared_dir(spark)
+    return clean_events(spark, data_dir).checkpoint(eager=True)
+
+
 def _filled_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_defaults(staged_events(spark, data_dir))
 
@@ -192,7 +202,7 @@ def top_categories(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.brand_share(clean_events(spark, data_dir))
+    return rankings.brand_share(clean_events_once(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -200,7 +210,7 @@ def category_share(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.brand_summary(clean_events(spark, data_dir))
+    return rankings.brand_summary(clean_events_once(spark, data_dir))
 
 
 def brand_revenue(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -214,7 +224,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) ->
 # Distributions.
 
 def top_category_prices(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return distributions.top_category_prices(clean_events(spark, data_dir), n)
+    return distributions.top_category_prices(clean_events_once(spark, data_dir), n)
 
 
 def category_median_price(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -230,11 +240,11 @@ def approx_category_quartiles(spark: SparkSession, data_dir: str, n: int = 5) ->
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.price_outliers(clean_events(spark, data_dir))
+    return distributions.price_outliers(clean_events_once(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.correlation_matrix(clean_events(spark, data_dir))
+    return distributions.correlation_matrix(clean_events_once(spark, data_dir))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +254,7 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sessions.
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.conversion_funnel(clean_events(spark, data_dir))
+    return sessions.conversion_funnel(clean_events_once(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
