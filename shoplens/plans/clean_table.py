@@ -29,6 +29,7 @@ from shoplens.operators.cleaning import (
     stage_events,
 )
 from shoplens.schema import CLEAN_SCHEMA, EVENT_COLUMNS
+from shoplens.operators.joins import BROADCAST_MAX_ROWS
 from shoplens.storage import shared_dir
 
 PARTITION_COLUMN = "event_date"
@@ -116,10 +117,11 @@ def _staged_identity(stored: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+def _null_safe_match(left: str, right: str, columns: list[str]) -> Column:
+    """Equality of two aliased sides on every column, nulls equal."""
     cond = None
     for c in columns:
-        term = left[c].eqNullSafe(right[c])
+        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
         cond = term if cond is None else cond & term
     return cond
 
@@ -148,10 +150,17 @@ def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str) ->
     keep = part.isin(known) if known else F.lit(False)
     if any(d is None for d in days):
         keep = keep | part.isNull()
-    existing = _staged_identity(stored.where(keep)).select(*EVENT_COLUMNS, PARTITION_COLUMN).alias("e")
-    probe = _staged_identity(candidates).select(*EVENT_COLUMNS, PARTITION_COLUMN).alias("p")
+    existing = _staged_identity(stored.where(keep)).select(*EVENT_COLUMNS, PARTITION_COLUMN)
+    probe = _staged_identity(candidates).select(*EVENT_COLUMNS, PARTITION_COLUMN)
     keys = EVENT_COLUMNS + [PARTITION_COLUMN]
-    fresh = probe.join(existing, _null_safe_match(probe, existing, keys), "left_anti")
+    if candidates.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        # A small delivery: find the stored rows it repeats by streaming the
+        # stored days past the broadcast candidates, then drop those few
+        # repeats from the candidates; the stored rows are never shuffled.
+        repeats = existing.alias("e").join(F.broadcast(probe.alias("p")), _null_safe_match("e", "p", keys), "left_semi")
+        fresh = probe.alias("p").join(F.broadcast(repeats.alias("r")), _null_safe_match("p", "r", keys), "left_anti")
+    else:
+        fresh = probe.alias("p").join(existing.alias("e"), _null_safe_match("p", "e", keys), "left_anti")
     # Restore the filled values of the surviving candidates.
     return clean_for_storage(fresh.drop(PARTITION_COLUMN))
 

@@ -92,3 +92,16 @@ def test_staged_export_keeps_rows(spark, scratch):
     staged = cleaning.stage_events(spark.createDataFrame(HAND_ROWS, RAW_SCHEMA))
     back = exports.export_staged_csv(spark, staged, os.path.join(scratch, "staged"))
     assert _multiset(back) == _multiset(staged)
+
+
+def test_merge_without_broadcast_matches(spark, scratch, monkeypatch):
+    """A delivery above the broadcast limit takes the shuffle anti-join, same result."""
+    monkeypatch.setattr(clean_table, "BROADCAST_MAX_ROWS", 0)
+    main = raw_frame(spark, HAND_ROWS[:8])
+    late = raw_frame(spark, HAND_ROWS[4:])
+    path = os.path.join(scratch, "clean")
+    clean_table.write_clean_table(main, path)
+    clean_table.merge_events(spark, late, path)
+    expected = cleaning.clean_raw(main.unionByName(late))
+    assert _multiset(clean_table.read_clean_table(spark, path)) == _multiset(expected)
+    assert clean_table.merge_events(spark, late, path) == 0
