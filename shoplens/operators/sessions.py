@@ -126,3 +126,45 @@ def category_conversion(df: DataFrame) -> DataFrame:
         "purchase_rate",
         F.when(F.col("views") != 0, F.try_divide(F.col("purchases").cast("double"), F.col("views"))),
     )
+
+
+def cart_abandonment(df: DataFrame) -> DataFrame:
+    """Per main category: sessions that carted there, those that never purchased
+    there at or after their first cart, and the abandonment rate.
+
+    Two grouped aggregations (session and category, then category); events
+    without a session or a time are left out.
+    """
+    et, t = F.col("eventType"), F.col("eventTime")
+    per_session = (
+        df.where(F.col("userSession").isNotNull() & t.isNotNull())
+        .groupBy(main_category("categoryCode").alias("main_category"), "userSession")
+        .agg(
+            F.min(F.when(et == "cart", t)).alias("first_cart"),
+            F.max(F.when(et == "purchase", t)).alias("last_purchase"),
+        )
+        .where(F.col("first_cart").isNotNull())
+    )
+    abandoned = F.col("last_purchase").isNull() | (F.col("last_purchase") < F.col("first_cart"))
+    return (
+        per_session.groupBy("main_category")
+        .agg(F.count(F.lit(1)).alias("carted_sessions"), F.count_if(abandoned).alias("abandoned_sessions"))
+        .withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("carted_sessions"))
+    )
+
+
+def repeat_buyers(df: DataFrame) -> DataFrame:
+    """Users who purchased in more than one session, with sessions, purchases and revenue."""
+    buys = df.where((F.col("eventType") == "purchase") & F.col("userSession").isNotNull())
+    per_session = buys.groupBy("userId", "userSession").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("double")).alias("value")
+    )
+    return (
+        per_session.groupBy("userId")
+        .agg(
+            F.count(F.lit(1)).alias("purchase_sessions"),
+            F.sum("n").alias("purchases"),
+            F.sum("value").alias("revenue"),
+        )
+        .where(F.col("purchase_sessions") > 1)
+    )

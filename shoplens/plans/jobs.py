@@ -430,3 +430,11 @@ def behavior_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.storage import run_dir
 
     return report.write_behavior_report(spark, read_shop_events(spark, data_dir), run_dir(spark, "behavior_report"))
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.cart_abandonment(clean_events(spark, data_dir))
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.repeat_buyers(clean_events(spark, data_dir))

@@ -420,3 +420,19 @@ MAJORITY_CLASS_SHARE_SQL = f"""WITH t AS (SELECT * FROM ({STAGED_EVENTS_SQL}) WH
 c AS (SELECT eventType, count(*) AS n FROM t WHERE eventType IS NOT NULL GROUP BY 1 ORDER BY n DESC, eventType LIMIT 1)
 SELECT (SELECT count(*) FROM t) AS test_rows, (SELECT eventType FROM c) AS majority_label,
   100.0 * (SELECT n FROM c) / nullif((SELECT count(*) FROM t), 0) AS majority_pct"""
+
+CART_ABANDONMENT_SQL = f"""{_CLEAN},
+s AS (SELECT {_MAIN} AS main_category, userSession,
+        min(eventTime) FILTER (WHERE eventType = 'cart') AS first_cart,
+        max(eventTime) FILTER (WHERE eventType = 'purchase') AS last_purchase
+      FROM clean WHERE userSession IS NOT NULL AND eventTime IS NOT NULL GROUP BY 1, 2)
+SELECT main_category, count(*) AS carted_sessions,
+  count(*) FILTER (WHERE last_purchase IS NULL OR last_purchase < first_cart) AS abandoned_sessions,
+  count(*) FILTER (WHERE last_purchase IS NULL OR last_purchase < first_cart) / count(*) AS abandonment_rate
+FROM s WHERE first_cart IS NOT NULL GROUP BY 1"""
+
+REPEAT_BUYERS_SQL = f"""{_CLEAN},
+s AS (SELECT userId, userSession, count(*) AS n, sum(CAST(price AS DOUBLE)) AS value
+      FROM clean WHERE eventType = 'purchase' AND userSession IS NOT NULL GROUP BY 1, 2)
+SELECT userId, count(*) AS purchase_sessions, sum(n) AS purchases, sum(value) AS revenue
+FROM s GROUP BY 1 HAVING count(*) > 1"""

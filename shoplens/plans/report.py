@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,18 +50,23 @@ REPORT_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def write_behavior_report(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+def write_behavior_report(spark: SparkSession, raw: DataFrame, folder: str, parallel_jobs: int = 4) -> DataFrame:
     """Clean ``raw`` into ``<folder>/clean_events``, keep every report result beside it,
     and return the index (result, rows, path)."""
     clean_path = os.path.join(folder, "clean_events")
     clean_table.write_clean_table(raw, clean_path)
     clean = clean_table.read_clean_table(spark, clean_path)
-    index = []
-    for name, build in REPORT_RESULTS.items():
+
+    def keep(item):
+        name, build = item
         path = os.path.join(folder, name)
         build(clean).write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).count()
-        index.append((name, rows, path))
+        return name, spark.read.parquet(path).count(), path
+
+    # The results are independent jobs over the same stored table; submitting
+    # a few at once keeps the cluster busy while small jobs finish.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        index = list(pool.map(keep, REPORT_RESULTS.items()))
     clean_rows = clean.count()
     index.insert(0, ("clean_events", clean_rows, clean_path))
     return spark.createDataFrame(index, "result string, rows bigint, path string")
