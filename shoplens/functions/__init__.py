@@ -11,6 +11,7 @@ from shoplens.functions.expressions import (
     parse_timestamp,
     price_band,
     price_band_index,
+    price_band_label,
     to_number,
     trim_to_null,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "parse_timestamp",
     "price_band",
     "price_band_index",
+    "price_band_label",
     "to_number",
     "trim_to_null",
 ]

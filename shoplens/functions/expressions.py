@@ -87,10 +87,18 @@ def price_band_index(price: Column | str = "price") -> Column:
     return expr.cast("int")
 
 
+def price_band_label(index: Column | str) -> Column:
+    """Label of a band index, such as ``$200-500``; null for a null index."""
+    idx = _col(index)
+    expr = None
+    for i, label in enumerate(PRICE_BAND_LABELS):
+        expr = F.when(idx == i, F.lit(label)) if expr is None else expr.when(idx == i, F.lit(label))
+    return expr
+
+
 def price_band(price: Column | str = "price") -> Column:
     """Label of the price band, such as ``$200-500``."""
-    labels = F.array(*[F.lit(x) for x in PRICE_BAND_LABELS])
-    return F.element_at(labels, price_band_index(price) + 1)
+    return price_band_label(price_band_index(price))
 
 
 def as_percent(ratio: Column, decimals: int | None = None, half_even: bool = False) -> Column:

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import (
-    PRICE_BAND_LABELS,
     event_day,
     event_hour,
     is_missing,
     main_category,
     price_band,
     price_band_index,
+    price_band_label,
 )
 from shoplens.operators.cleaning import (
     STRING_COLUMNS,
@@ -134,11 +134,6 @@ def category_price_bands(df: DataFrame) -> DataFrame:
     )
 
 
-def price_band_label(index_col: str = "band_index"):
-    labels = F.array(*[F.lit(x) for x in PRICE_BAND_LABELS])
-    return F.element_at(labels, F.col(index_col) + 1)
-
-
 def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
     """Rows left after each cleaning stage: raw, staged, deduplicated, clean.
 
