@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``shoplens.plans.jobs``, in DuckDB's dialect.
+"""SQL stating what the jobs in ``shoplens.plans.jobs`` return, in DuckDB's dialect.
 
 Each constant states, over the tables registered as views under their own
 names (``shop_events``, ``event_export``, ``job_runs``), what the job of the

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with a SQL statement of its result returns the same rows as DuckDB running that SQL."""
 
 import os
 
@@ -15,7 +15,7 @@ ORDERED = {"sort_rows", "run_summary", "event_type_counts", "hourly_activity", "
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_its_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} folder")
