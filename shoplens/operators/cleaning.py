@@ -111,10 +111,11 @@ def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
     On text columns the defaults are filled as text ('0' for price and user).
     Empty strings are not nulls and are not filled.
     """
-    return df.withColumns(_filled_columns(df, defaults))
+    return df.withColumns(filled_columns(df, defaults))
 
 
-def _filled_columns(df: DataFrame, defaults: dict | None = None) -> dict[str, Column]:
+def filled_columns(df: DataFrame, defaults: dict | None = None) -> dict[str, Column]:
+    """The filled expression of each column that has a default, typed like the column."""
     defaults = FILL_DEFAULTS if defaults is None else defaults
     types = dict(df.dtypes)
     fills = {}
@@ -170,7 +171,7 @@ def filter_valid_events(df: DataFrame, event_types: list[str] | None = None) ->
 def clean_events(staged: DataFrame) -> DataFrame:
     """Staged events to the clean table: deduplicate, fill, filter (one projection, one filter)."""
     deduplicated = drop_duplicate_rows(staged)
-    filled = _filled_columns(deduplicated)
+    filled = filled_columns(deduplicated)
     return deduplicated.select(
         *[filled.get(c, F.col(c)).alias(c) for c in deduplicated.columns]
     ).where(valid_event_condition())
@@ -182,7 +183,7 @@ def clean_raw(raw: DataFrame) -> DataFrame:
 
 
 def stage_text(text: DataFrame) -> DataFrame:
-    """Text export to typed staged events, without filling: trims, then casts."""
+    """Text export to typed staged events, without repeats removed or filling: trims, then casts."""
     return text.select(*EVENT_COLUMNS).transform(trim_strings, EVENT_COLUMNS).transform(cast_columns)
 
 
@@ -249,6 +250,6 @@ def rejected_events(raw: DataFrame) -> DataFrame:
         .withColumn("reason", F.lit("missing_field"))
     )
     deduplicated = stage_events(raw).transform(drop_duplicate_rows)
-    reason = rejection_reason(_filled_columns(deduplicated))
+    reason = rejection_reason(filled_columns(deduplicated))
     invalid = deduplicated.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return missing.unionByName(invalid)

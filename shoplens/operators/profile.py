@@ -22,7 +22,7 @@ from shoplens.functions import (
 )
 from shoplens.operators.cleaning import (
     STRING_COLUMNS,
-    _filled_columns,
+    filled_columns,
     cast_columns,
     rename_columns,
     trim_strings,
@@ -153,7 +153,7 @@ def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
         .select(*EVENT_COLUMNS, "_has_keys")
     )
     groups = typed.groupBy(*EVENT_COLUMNS, "_has_keys").agg(F.count(F.lit(1)).alias("_copies"))
-    valid = valid_event_condition_on(_filled_columns(groups))
+    valid = valid_event_condition_on(filled_columns(groups))
     totals = groups.agg(
         F.sum("_copies").alias("raw"),
         F.sum(F.when(F.col("_has_keys"), F.col("_copies")).otherwise(0)).alias("staged"),

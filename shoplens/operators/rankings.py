@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import main_category
-from shoplens.schema import EVENT_COLUMNS
 
 
 def _count() -> Column:
@@ -167,7 +166,6 @@ def project_columns(df: DataFrame, columns: list | None = None, derived: dict |
 
 
 __all__ = [
-    "EVENT_COLUMNS",
     "brand_revenue",
     "brand_share",
     "brand_summary",
