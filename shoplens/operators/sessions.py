@@ -18,37 +18,41 @@ from shoplens.schema import FUNNEL_STEPS
 
 
 def session_steps(df: DataFrame) -> DataFrame:
-    """Per session: its first view, its first cart at or after that view, and
-    whether a purchase follows that cart (flags ``reached_view``, ``reached_cart``,
-    ``reached_purchase``)."""
+    """Per session: its first view and first cart at or after that view, with
+    flags ``reached_view``, ``reached_cart`` and ``reached_purchase``.
+
+    A session reaches the cart step exactly when its latest cart is at or after
+    its first view, which the per-session aggregate answers. Only sessions whose
+    latest cart and latest purchase both follow the first view can reach the
+    purchase step; just those look up their first eligible cart. Both uses of
+    the per-session aggregate read the same columns, so its shuffle is shared.
+    """
     events = df.where(F.col("userSession").isNotNull() & F.col("eventTime").isNotNull()).select(
         "userSession", "eventType", "eventTime"
     )
     et, t = F.col("eventType"), F.col("eventTime")
     per_session = events.groupBy("userSession").agg(
         F.min(F.when(et == "view", t)).alias("first_view"),
-        F.max(F.when(et == "purchase", t)).alias("last_purchase"),
         F.max(F.when(et == "cart", t)).alias("last_cart"),
+        F.max(F.when(et == "purchase", t)).alias("last_purchase"),
     )
-    # Only sessions that can reach the cart step need their carts looked at.
-    candidates = per_session.where(F.col("last_cart") >= F.col("first_view"))
+    fv, lc, lp = F.col("first_view"), F.col("last_cart"), F.col("last_purchase")
+    candidates = per_session.where((lc >= fv) & (lp >= fv)).select("userSession", "first_view")
     carts = events.where(et == "cart").select("userSession", t.alias("cart_time"))
     first_cart = (
-        carts.join(candidates.select("userSession", "first_view"), "userSession")
+        carts.join(candidates, "userSession")
         .where(F.col("cart_time") >= F.col("first_view"))
         .groupBy("userSession")
         .agg(F.min("cart_time").alias("first_cart"))
     )
-    return (
-        per_session.join(first_cart, "userSession", "left")
-        .select(
-            "userSession",
-            "first_view",
-            "first_cart",
-            F.col("first_view").isNotNull().alias("reached_view"),
-            F.col("first_cart").isNotNull().alias("reached_cart"),
-            F.coalesce(F.col("last_purchase") >= F.col("first_cart"), F.lit(False)).alias("reached_purchase"),
-        )
+    reached_cart = F.coalesce(lc >= fv, F.lit(False))
+    return per_session.join(first_cart, "userSession", "left").select(
+        "userSession",
+        "first_view",
+        F.when(reached_cart, F.col("first_cart")).alias("first_cart"),
+        fv.isNotNull().alias("reached_view"),
+        reached_cart.alias("reached_cart"),
+        F.coalesce(lp >= F.col("first_cart"), F.lit(False)).alias("reached_purchase"),
     )
 
 
