@@ -102,9 +102,20 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path)
 
 
-def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """The clean table's nine columns."""
-    return read_stored(spark, path).select(*EVENT_COLUMNS)
+def read_clean_table(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """The clean table's nine columns, optionally only events with start <= eventTime < end.
+
+    A time range also filters the day partitions, so only the days it covers
+    are listed and read. Bounds are timestamps (UTC) or text Spark casts to one.
+    """
+    stored = read_stored(spark, path)
+    if start is not None:
+        lo = F.lit(start).cast("timestamp")
+        stored = stored.where((F.col(PARTITION_COLUMN) >= event_day(lo)) & (F.col("eventTime") >= lo))
+    if end is not None:
+        hi = F.lit(end).cast("timestamp")
+        stored = stored.where((F.col(PARTITION_COLUMN) <= event_day(hi)) & (F.col("eventTime") < hi))
+    return stored.select(*EVENT_COLUMNS)
 
 
 def _staged_identity(stored: DataFrame) -> DataFrame:

@@ -105,3 +105,16 @@ def test_merge_without_broadcast_matches(spark, scratch, monkeypatch):
     expected = cleaning.clean_raw(main.unionByName(late))
     assert _multiset(clean_table.read_clean_table(spark, path)) == _multiset(expected)
     assert clean_table.merge_events(spark, late, path) == 0
+
+
+def test_time_range_reads_only_its_days(spark, scratch):
+    import datetime as dt
+
+    path = os.path.join(scratch, "clean")
+    clean_table.write_clean_table(raw_frame(spark), path)
+    part = clean_table.read_clean_table(spark, path, "2019-11-01 09:00:00", "2019-11-01 17:00:00")
+    assert sorted(r.eventTime for r in part.collect()) == [
+        dt.datetime(2019, 11, 1, 9), dt.datetime(2019, 11, 1, 9), dt.datetime(2019, 11, 1, 16), dt.datetime(2019, 11, 1, 16, 30)
+    ]
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
