@@ -185,3 +185,42 @@ __all__ = [
     "top_viewed_brands",
     "top_viewed_products",
 ]
+
+
+def price_changes(df: DataFrame) -> DataFrame:
+    """Products whose event price varies: events, distinct prices, first and last
+    price by event time (ties: lower price first, higher price last), min and max.
+
+    Events without a time are left out. One grouped aggregation; the distinct
+    price count is a second, partial-aggregated level over (product, price).
+    """
+    timed = df.where(F.col("eventTime").isNotNull()).select(
+        "productId", "eventTime", F.col("price").cast("double").alias("price")
+    )
+    order = F.struct("eventTime", "price")
+    per_product = timed.groupBy("productId").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("price").alias("distinct_prices"),
+        F.min_by("price", order).alias("first_price"),
+        F.max_by("price", order).alias("last_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return per_product.where(F.col("distinct_prices") > 1)
+
+
+def brand_daily_trend(df: DataFrame) -> DataFrame:
+    """Events per brand and UTC day, with the mean daily events of the 7 days ending that day.
+
+    Days without events count as zero in the mean. The window runs over one
+    brand's daily counts (at most one row per day), never over raw events.
+    """
+    from shoplens.functions import event_day
+
+    daily = (
+        df.where(F.col("eventTime").isNotNull())
+        .groupBy("brand", event_day("eventTime").alias("day"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    week = Window.partitionBy("brand").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return daily.withColumn("rolling_7d_mean", F.sum("events").over(week) / F.lit(7.0))

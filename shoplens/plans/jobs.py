@@ -438,3 +438,11 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.repeat_buyers(clean_events(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.price_changes(clean_events(spark, data_dir))
+
+
+def brand_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.brand_daily_trend(clean_events(spark, data_dir))

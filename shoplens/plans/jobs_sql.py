@@ -436,3 +436,21 @@ s AS (SELECT userId, userSession, count(*) AS n, sum(CAST(price AS DOUBLE)) AS v
       FROM clean WHERE eventType = 'purchase' AND userSession IS NOT NULL GROUP BY 1, 2)
 SELECT userId, count(*) AS purchase_sessions, sum(n) AS purchases, sum(value) AS revenue
 FROM s GROUP BY 1 HAVING count(*) > 1"""
+
+PRICE_CHANGES_SQL = f"""{_CLEAN},
+t AS (SELECT productId, eventTime, CAST(price AS DOUBLE) AS price FROM clean WHERE eventTime IS NOT NULL),
+o AS (SELECT productId, price,
+        row_number() OVER (PARTITION BY productId ORDER BY eventTime, price) AS first_rank,
+        row_number() OVER (PARTITION BY productId ORDER BY eventTime DESC, price DESC) AS last_rank FROM t)
+SELECT productId, count(*) AS events, count(DISTINCT price) AS distinct_prices,
+  max(price) FILTER (WHERE first_rank = 1) AS first_price, max(price) FILTER (WHERE last_rank = 1) AS last_price,
+  min(price) AS min_price, max(price) AS max_price
+FROM o GROUP BY 1 HAVING count(DISTINCT price) > 1"""
+
+BRAND_DAILY_TREND_SQL = f"""{_CLEAN},
+d AS (SELECT brand, CAST(eventTime AS DATE) AS day, count(*) AS events FROM clean
+      WHERE eventTime IS NOT NULL GROUP BY 1, 2)
+SELECT brand, day, events,
+  sum(events) OVER (PARTITION BY brand ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0
+    AS rolling_7d_mean
+FROM d"""
