@@ -25,8 +25,10 @@ from shoplens.functions import event_day
 from shoplens.operators.cleaning import (
     drop_duplicate_rows,
     fill_defaults,
+    filled_columns,
     filter_valid_events,
     stage_events,
+    valid_event_condition_on,
 )
 from shoplens.schema import CLEAN_SCHEMA, EVENT_COLUMNS
 from shoplens.operators.joins import BROADCAST_MAX_ROWS
@@ -195,3 +197,36 @@ def merge_events(spark: SparkSession, raw: DataFrame, path: str) -> int:
     observed = fresh.observe(seen, F.count(F.lit(1)).alias("rows"))
     _write(observed, path, "append")
     return int(seen.get.get("rows", 0))
+
+
+def late_delivery_profile(spark: SparkSession, main_raw: DataFrame, late_raw: DataFrame) -> DataFrame:
+    """Per UTC event day of a late delivery: its distinct staged rows, how many
+    repeat a row of the main export, how many are new, and how many of those
+    pass the validity test (the rows a merge adds when the main export is stored).
+
+    The delivery is deduplicated and materialised once; when its size allows,
+    it is broadcast and the main export is only scanned, never shuffled.
+    """
+    shared_dir(spark)
+    late = (
+        drop_duplicate_rows(stage_events(late_raw))
+        .withColumn(PARTITION_COLUMN, event_day("eventTime"))
+        .checkpoint(eager=True)
+    )
+    main = stage_events(main_raw).withColumn(PARTITION_COLUMN, event_day("eventTime"))
+    keys = EVENT_COLUMNS + [PARTITION_COLUMN]
+    if late.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        repeated = main.alias("m").join(F.broadcast(late.alias("l")), _null_safe_match("m", "l", keys), "left_semi")
+        seen = F.broadcast(repeated.distinct().withColumn("_resent", F.lit(True)).alias("s"))
+    else:
+        seen = main.distinct().withColumn("_resent", F.lit(True)).alias("s")
+    flagged = late.alias("l").join(seen, _null_safe_match("l", "s", keys), "left").select(
+        *[F.col(f"l.{c}") for c in keys], F.coalesce(F.col("s._resent"), F.lit(False)).alias("resent")
+    )
+    valid = valid_event_condition_on(filled_columns(flagged))
+    return flagged.groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.count_if("resent").alias("resent_rows"),
+        F.count_if(~F.col("resent")).alias("new_rows"),
+        F.count_if(~F.col("resent") & valid).alias("new_valid_rows"),
+    ).withColumnRenamed(PARTITION_COLUMN, "day")

@@ -446,3 +446,11 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.brand_daily_trend(clean_events(spark, data_dir))
+
+
+def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day of the late delivery: rows, re-sent rows, new rows, new valid rows."""
+    from shoplens.plans import clean_table
+    from shoplens.sources import read_late_events
+
+    return clean_table.late_delivery_profile(spark, read_shop_events(spark, data_dir), read_late_events(spark, data_dir))

@@ -454,3 +454,22 @@ SELECT brand, day, events,
   sum(events) OVER (PARTITION BY brand ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0
     AS rolling_7d_mean
 FROM d"""
+
+_LATE_STAGED = _staged_from("late_events")
+
+LATE_DELIVERY_PROFILE_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM ({_LATE_STAGED})),
+m AS (SELECT DISTINCT * FROM ({STAGED_EVENTS_SQL})),
+f AS (SELECT l.*, EXISTS (SELECT 1 FROM m WHERE
+        m.eventTime IS NOT DISTINCT FROM l.eventTime AND m.eventType IS NOT DISTINCT FROM l.eventType AND
+        m.productId IS NOT DISTINCT FROM l.productId AND m.categoryId IS NOT DISTINCT FROM l.categoryId AND
+        m.categoryCode IS NOT DISTINCT FROM l.categoryCode AND m.brand IS NOT DISTINCT FROM l.brand AND
+        m.price IS NOT DISTINCT FROM l.price AND m.userId IS NOT DISTINCT FROM l.userId AND
+        m.userSession IS NOT DISTINCT FROM l.userSession) AS resent
+      FROM l)
+SELECT CAST(eventTime AS DATE) AS day, count(*) AS late_rows,
+  count(*) FILTER (WHERE resent) AS resent_rows, count(*) FILTER (WHERE NOT resent) AS new_rows,
+  count(*) FILTER (WHERE NOT resent AND coalesce(price, 0) > 0 AND NOT isnan(coalesce(price, 0))
+    AND productId IS NOT NULL AND coalesce(userId, 0) <> 0 AND coalesce(brand, 'Realme') <> ''
+    AND eventType IN ('view', 'cart', 'purchase')) AS new_valid_rows
+FROM f GROUP BY 1"""

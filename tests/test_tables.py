@@ -118,3 +118,47 @@ def test_time_range_reads_only_its_days(spark, scratch):
     ]
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def _late_profile_case(spark):
+    main = raw_frame(spark, HAND_ROWS[:6])
+    # Made-up late delivery: two re-sent rows (one with a null category), a new
+    # event of an earlier day sent twice, an invalid new row and a row without a
+    # time, which staging drops as it lacks a required field.
+    late_rows = [
+        HAND_ROWS[0],
+        HAND_ROWS[5],
+        ("2019-10-02 08:00:00 UTC", "cart", 109, 12, "kids.toys", "zed", 15.0, 9, "s9"),
+        ("2019-10-02 08:00:00 UTC", "cart", 109, 12, "kids.toys", "zed", 15.0, 9, "s9"),
+        ("2019-10-02 09:00:00 UTC", "cart", 109, 12, "kids.toys", "zed", -1.0, 9, "s9"),
+        (None, "view", 110, 12, "kids.toys", "zed", 15.0, 9, "s9"),
+    ]
+    return main, raw_frame(spark, late_rows)
+
+
+def _profile_rows(spark, main, late):
+    import datetime as dt
+
+    rows = clean_table.late_delivery_profile(spark, main, late).collect()
+    return sorted(((r.day or dt.date.min), r.late_rows, r.resent_rows, r.new_rows, r.new_valid_rows) for r in rows)
+
+
+def test_late_delivery_profile_counts_resent_and_new_rows(spark):
+    import datetime as dt
+
+    main, late = _late_profile_case(spark)
+    assert _profile_rows(spark, main, late) == [
+        (dt.date(2019, 10, 2), 2, 0, 2, 1),
+        (dt.date(2019, 11, 1), 2, 2, 0, 0),
+    ]
+
+
+def test_late_delivery_profile_new_valid_rows_are_what_a_merge_adds(spark, scratch, monkeypatch):
+    main, late = _late_profile_case(spark)
+    path = os.path.join(scratch, "clean")
+    clean_table.write_clean_table(main, path)
+    added = clean_table.merge_events(spark, late, path)
+    broadcast = _profile_rows(spark, main, late)
+    assert sum(r[4] for r in broadcast) == added
+    monkeypatch.setattr(clean_table, "BROADCAST_MAX_ROWS", 0)
+    assert _profile_rows(spark, main, late) == broadcast
