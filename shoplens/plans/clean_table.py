@@ -90,6 +90,11 @@ def _write(rows: DataFrame, path: str, mode: str) -> None:
     rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
+def append_clean_rows(rows: DataFrame, path: str) -> None:
+    """Append rows in the stored layout (as ``new_clean_rows`` returns them) to the table."""
+    _write(rows, path, "append")
+
+
 def write_clean_table(raw: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
     """Clean raw events and store them at ``path``, replacing what was there.
 

@@ -7,10 +7,14 @@ Two ways to remove repeats "however far apart they arrive":
   ``shoplens.plans.clean_table``). The table itself is the memory of rows
   seen, so no streaming state grows with the data, and a replayed batch
   appends nothing twice.
-* The counters (``start_count_stream``, ``start_funnel_stream``) remove
-  repeats with ``dropDuplicates`` over the nine staged columns. Without a
-  watermark its state keeps every distinct row, partitioned across the
-  shuffle partitions; use the RocksDB state store provider for large
+* ``start_clean_stream`` can also keep counters: each micro-batch's new
+  rows, found against the table, are counted before they are appended.
+  These counters need no streaming state at all, which makes this the way
+  to count a stream of any size.
+* The stand-alone counters (``start_count_stream``, ``start_funnel_stream``)
+  remove repeats with ``dropDuplicates`` over the nine staged columns.
+  Without a watermark its state keeps every distinct row, partitioned across
+  the shuffle partitions; use the RocksDB state store provider for large
   streams.
 
 No row is dropped for lateness: late events count for the hour, day or
@@ -32,10 +36,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.storagelevel import StorageLevel
 
 from shoplens.operators.cleaning import fill_defaults, filter_valid_events, stage_events
 from shoplens.operators.sessions import funnel_from_counts
-from shoplens.plans.clean_table import merge_events
+from shoplens.plans.clean_table import append_clean_rows, merge_events, new_clean_rows
 from shoplens.schema import EVENT_COLUMNS, RAW_SCHEMA
 
 
@@ -53,15 +58,44 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
 
 
 def start_clean_stream(raw_stream: DataFrame, table_path: str, checkpoint: str,
-                       available_now: bool = False) -> StreamingQuery:
-    """Append each micro-batch's new clean rows to the stored clean table."""
+                       available_now: bool = False, counters: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch's new clean rows to the stored clean table.
+
+    ``counters`` maps a deltas folder to the keys to count there (output names
+    to Column expressions over clean rows, as for ``start_count_stream``). A
+    row counts once, in the batch that first stores it; ``read_counts`` reads
+    the totals. The counts of a batch are written before its rows are
+    appended, so a batch replayed after a failure either finds the same new
+    rows (and rewrites the same counts under the same batch id) or finds them
+    stored and counts nothing more.
+    """
+    counters = counters or {}
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_events(batch.sparkSession, batch, table_path)
+        spark = batch.sparkSession
+        if not counters:
+            merge_events(spark, batch, table_path)
+            return
+        # The table does not change until the final append, so a lost cached
+        # block recomputes to the same rows.
+        fresh = new_clean_rows(spark, stage_events(batch), table_path).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for deltas_path, keys in counters.items():
+                _write_deltas(fresh.select(*[expr.alias(name) for name, expr in keys.items()]),
+                              list(keys), batch_id, deltas_path)
+            append_clean_rows(fresh, table_path)
+        finally:
+            fresh.unpersist()
 
     return _writer(raw_stream, checkpoint, available_now).foreachBatch(merge_batch).start()
 
 
+def _write_deltas(keyed: DataFrame, keys: list[str], batch_id: int, deltas_path: str) -> None:
+    """Append one batch's count per key, tagged with the batch id."""
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(deltas_path)
+
+
 def clean_event_stream(raw_stream: DataFrame) -> DataFrame:
     """Streaming clean events: staged, repeats removed for good, filled and filtered."""
     staged = stage_events(raw_stream)
@@ -74,8 +108,7 @@ def start_count_stream(raw_stream: DataFrame, keys: dict, deltas_path: str, chec
     clean = clean_event_stream(raw_stream).select(*[expr.alias(name) for name, expr in keys.items()])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-        counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(deltas_path)
+        _write_deltas(batch, list(keys), batch_id, deltas_path)
 
     return _writer(clean, checkpoint, available_now).foreachBatch(write_batch).start()
 

@@ -60,3 +60,33 @@ def test_counters_and_funnel_match_batch(spark, scratch):
     stream = cs.read_event_stream(spark, source, files_per_trigger=1)
     cs.run_to_end(lambda: cs.start_funnel_stream(stream, deltas, ckpt, available_now=True))
     assert _multiset(cs.read_funnel(spark, deltas)) == _multiset(sessions.conversion_funnel(cleaning.clean_raw(everything)))
+
+
+def test_clean_stream_counters_count_each_row_once_across_replays(spark, scratch):
+    source, table, ckpt = (os.path.join(scratch, n) for n in ("in", "table", "ckpt"))
+    hourly, types = os.path.join(scratch, "hourly"), os.path.join(scratch, "types")
+    counters = {hourly: {"hour": F.hour("eventTime")}, types: {"eventType": F.col("eventType")}}
+
+    def run():
+        stream = cs.read_event_stream(spark, source, files_per_trigger=1)
+        cs.run_to_end(lambda: cs.start_clean_stream(stream, table, ckpt, available_now=True, counters=counters))
+
+    _drop(spark, HAND_ROWS[:10], source)
+    run()
+    # The second delivery repeats rows of the first and adds the rest.
+    _drop(spark, HAND_ROWS[1:], source)
+    run()
+    # Forget that the last batch finished, as after a failure before its commit:
+    # the restart replays it against a table that already holds its rows.
+    commits = os.path.join(ckpt, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    run()
+
+    clean = cleaning.clean_raw(raw_frame(spark))
+    assert _multiset(clean_table.read_clean_table(spark, table)) == _multiset(clean)
+    assert _multiset(cs.read_counts(spark, hourly, ["hour"])) == _multiset(profile.hourly_activity(clean))
+    expected_types = clean.groupBy("eventType").agg(F.count(F.lit(1)).alias("count"))
+    assert _multiset(cs.read_counts(spark, types, ["eventType"])) == _multiset(expected_types)
