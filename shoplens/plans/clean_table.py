@@ -59,29 +59,52 @@ def clean_for_storage(staged_distinct: DataFrame) -> DataFrame:
     )
 
 
-# Files per day partition: each day is spread over this many write tasks, so
-# a busy day does not land in one task. Size it so a file holds about 1 GB.
-FILES_PER_DAY = 16
+# Rows per stored file when a day is spread over several writers: about
+# 10 million clean rows, roughly half a gigabyte of compressed Parquet.
+ROWS_PER_FILE = 10_000_000
 
 
-def _bucket(files_per_day: int):
-    """A hash bucket of the row's nine staged values; equal rows share a bucket."""
+def _bucket(writers: Column) -> Column:
+    """A hash bucket of the row's nine staged values below ``writers``; equal rows share a bucket."""
     price = F.col("price")
     # Normalise -0.0 and NaN so rows equal for the deduplication hash alike.
     price_key = F.when(~F.isnan(price), price + F.lit(0.0))
     values = [price_key if c == "price" else F.col(c) for c in EVENT_COLUMNS]
-    return F.pmod(F.xxhash64(*values), F.lit(files_per_day)).cast("int")
+    return F.pmod(F.xxhash64(*values), writers).cast("int")
 
 
-def _clustered(staged: DataFrame, files_per_day: int) -> DataFrame:
+def _writers_per_day(staged: DataFrame, rows_per_file: int) -> Column:
+    """The number of writers for each row's day: its day's rows over ``rows_per_file``, at least one.
+
+    The per-day row counts come from one pass over the time column; there is
+    one count per calendar day in the data, so they enter the plan as a map
+    literal. A day holding a third of all rows gets a third of the writers.
+    """
+    def writers(rows: int) -> int:
+        return max(1, -(-rows // rows_per_file))
+
+    counts = staged.groupBy(event_day("eventTime").alias("day")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    known = [(r["day"], writers(r["rows"])) for r in counts if r["day"] is not None]
+    undated = max([writers(r["rows"]) for r in counts if r["day"] is None], default=1)
+    day = event_day("eventTime")
+    if not known:
+        return F.lit(undated)
+    lookup = F.create_map(*[F.lit(v) for d, w in known for v in (d, w)])
+    return F.when(day.isNull(), F.lit(undated)).otherwise(F.coalesce(F.try_element_at(lookup, day), F.lit(1)))
+
+
+def _clustered(staged: DataFrame, files_per_day: int | None, rows_per_file: int) -> DataFrame:
     """Distinct staged rows, clustered by (day, bucket) for the partitioned write.
 
     The deduplication groups by the nine columns plus the day and bucket, which
     are functions of them; hash-partitioning on (day, bucket) satisfies that
     grouping, so one shuffle both removes repeats and clusters rows by day.
+    Each day gets ``files_per_day`` buckets, or, by default, as many as its
+    row count needs at ``rows_per_file`` rows per file.
     """
+    writers = F.lit(files_per_day) if files_per_day else _writers_per_day(staged, rows_per_file)
     keyed = staged.withColumns(
-        {PARTITION_COLUMN: event_day("eventTime"), "_bucket": _bucket(files_per_day)}
+        {PARTITION_COLUMN: event_day("eventTime"), "_bucket": _bucket(writers)}
     )
     return keyed.repartition(PARTITION_COLUMN, "_bucket").distinct().drop("_bucket", PARTITION_COLUMN)
 
@@ -95,12 +118,16 @@ def append_clean_rows(rows: DataFrame, path: str) -> None:
     _write(rows, path, "append")
 
 
-def write_clean_table(raw: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
+def write_clean_table(raw: DataFrame, path: str, files_per_day: int | None = None,
+                      rows_per_file: int = ROWS_PER_FILE) -> None:
     """Clean raw events and store them at ``path``, replacing what was there.
 
-    Overwriting makes a rerun after a stop leave neither partial nor doubled rows.
+    Each day is written by ``files_per_day`` tasks, or by default by as many
+    as its rows need at ``rows_per_file`` per file, so busy days do not make
+    large files or slow tasks. Overwriting makes a rerun after a stop leave
+    neither partial nor doubled rows.
     """
-    rows = clean_for_storage(_clustered(stage_events(raw), files_per_day))
+    rows = clean_for_storage(_clustered(stage_events(raw), files_per_day, rows_per_file))
     _write(rows, path, "overwrite")
 
 

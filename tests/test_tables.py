@@ -162,3 +162,35 @@ def test_late_delivery_profile_new_valid_rows_are_what_a_merge_adds(spark, scrat
     assert sum(r[4] for r in broadcast) == added
     monkeypatch.setattr(clean_table, "BROADCAST_MAX_ROWS", 0)
     assert _profile_rows(spark, main, late) == broadcast
+
+
+def _files_by_day(path):
+    return {
+        d.split("=", 1)[1]: len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")])
+        for d in os.listdir(path)
+        if d.startswith("event_date=")
+    }
+
+
+def test_busy_days_get_more_files(spark, scratch):
+    # Made-up events: one busy day of 40 distinct events and a quiet day of two.
+    busy = [(f"2019-11-03 10:{m:02d}:00 UTC", "view", 300 + m, 1, "a.b", "x", 5.0, 7, "s7") for m in range(40)]
+    quiet = [("2019-11-04 10:00:00 UTC", "view", 400, 1, "a.b", "x", 5.0, 7, "s7"),
+             ("2019-11-04 11:00:00 UTC", "view", 401, 1, "a.b", "x", 5.0, 7, "s7")]
+    raw = raw_frame(spark, busy + busy[:5] + quiet)
+    sized, single = os.path.join(scratch, "sized"), os.path.join(scratch, "single")
+    # Keep the shuffle partitions apart, as they are when they hold real volumes.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        clean_table.write_clean_table(raw, sized, rows_per_file=10)
+        clean_table.write_clean_table(raw, single, files_per_day=1)
+    finally:
+        spark.conf.set(key, before)
+    files = _files_by_day(sized)
+    assert 1 < files["2019-11-03"] <= 5 and files["2019-11-04"] == 1
+    assert _files_by_day(single) == {"2019-11-03": 1, "2019-11-04": 1}
+    expected = _multiset(cleaning.clean_raw(raw))
+    assert _multiset(clean_table.read_clean_table(spark, sized)) == expected
+    assert _multiset(clean_table.read_clean_table(spark, single)) == expected
