@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from shoplens.functions import event_day
 from shoplens.operators.cleaning import (
@@ -262,3 +263,26 @@ def late_delivery_profile(spark: SparkSession, main_raw: DataFrame, late_raw: Da
         F.count_if(~F.col("resent")).alias("new_rows"),
         F.count_if(~F.col("resent") & valid).alias("new_valid_rows"),
     ).withColumnRenamed(PARTITION_COLUMN, "day")
+
+
+def late_arrival_hours(main_raw: DataFrame, late_raw: DataFrame) -> DataFrame:
+    """How far before the main export's last event the late delivery's events lie.
+
+    Per whole hour back from that last event (``hours_before_end``, negative for
+    events after it, null for events without a readable time): the distinct
+    staged late rows, and the share of dated late rows at most that many hours
+    back. A merge that must take in ``share_within`` of a delivery has to
+    reach that many hours into the stored table.
+
+    The end time is a scalar subquery. The grouped table has one row per hour
+    the delivery spans, so the running share is a window over a small table.
+    """
+    end = stage_events(main_raw).agg(F.max("eventTime")).scalar()
+    late = drop_duplicate_rows(stage_events(late_raw))
+    hours = F.floor((F.unix_micros(end) - F.unix_micros("eventTime")) / F.lit(3_600_000_000)).cast("long")
+    counts = late.groupBy(hours.alias("hours_before_end")).agg(F.count(F.lit(1)).alias("late_rows"))
+    dated = F.col("hours_before_end").isNotNull()
+    running = Window.partitionBy(dated).orderBy("hours_before_end").rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy(dated)
+    share = F.sum("late_rows").over(running) / F.sum("late_rows").over(total)
+    return counts.withColumn("share_within", F.when(dated, share))

@@ -454,3 +454,11 @@ def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.sources import read_late_events
 
     return clean_table.late_delivery_profile(spark, read_shop_events(spark, data_dir), read_late_events(spark, data_dir))
+
+
+def late_arrival_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late delivery rows per whole hour before the main export's last event, with the running share."""
+    from shoplens.plans import clean_table
+    from shoplens.sources import read_late_events
+
+    return clean_table.late_arrival_hours(read_shop_events(spark, data_dir), read_late_events(spark, data_dir))

@@ -473,3 +473,16 @@ SELECT CAST(eventTime AS DATE) AS day, count(*) AS late_rows,
     AND productId IS NOT NULL AND coalesce(userId, 0) <> 0 AND coalesce(brand, 'Realme') <> ''
     AND eventType IN ('view', 'cart', 'purchase')) AS new_valid_rows
 FROM f GROUP BY 1"""
+
+LATE_ARRIVAL_HOURS_SQL = f"""
+WITH m AS (SELECT max(eventTime) AS e FROM ({STAGED_EVENTS_SQL})),
+l AS (SELECT DISTINCT * FROM ({_LATE_STAGED})),
+c AS (SELECT CAST(floor((epoch_us(m.e) - epoch_us(l.eventTime)) / 3600000000.0) AS BIGINT) AS hours_before_end,
+        count(*) AS late_rows
+      FROM l, m GROUP BY 1)
+SELECT hours_before_end, late_rows,
+  CASE WHEN hours_before_end IS NOT NULL THEN
+    sum(late_rows) OVER (PARTITION BY hours_before_end IS NOT NULL ORDER BY hours_before_end
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    / sum(late_rows) OVER (PARTITION BY hours_before_end IS NOT NULL) END AS share_within
+FROM c"""

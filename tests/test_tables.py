@@ -194,3 +194,19 @@ def test_busy_days_get_more_files(spark, scratch):
     expected = _multiset(cleaning.clean_raw(raw))
     assert _multiset(clean_table.read_clean_table(spark, sized)) == expected
     assert _multiset(clean_table.read_clean_table(spark, single)) == expected
+
+
+def test_late_arrival_hours_counts_whole_hours_back(spark):
+    main = raw_frame(spark, HAND_ROWS[:8])  # last event 2019-11-01 16:30
+    # Made-up late rows: one sent twice, one just after the end, one an hour
+    # and a half back, one with an unreadable time.
+    late = raw_frame(spark, [
+        ("2019-11-01 16:30:00 UTC", "view", 1, 1, "a.b", "x", 1.0, 1, "s"),
+        ("2019-11-01 16:30:00 UTC", "view", 1, 1, "a.b", "x", 1.0, 1, "s"),
+        ("2019-11-01 16:45:00 UTC", "view", 2, 1, "a.b", "x", 1.0, 1, "s"),
+        ("2019-11-01 15:00:00 UTC", "view", 3, 1, "a.b", "x", 1.0, 1, "s"),
+        ("not a time", "view", 4, 1, "a.b", "x", 1.0, 1, "s"),
+    ])
+    rows = clean_table.late_arrival_hours(main, late).collect()
+    got = sorted(((r.hours_before_end, r.late_rows, r.share_within) for r in rows), key=repr)
+    assert got == sorted([(-1, 1, 1 / 3), (0, 1, 2 / 3), (1, 1, 1.0), (None, 1, None)], key=repr)
