@@ -100,9 +100,32 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return drop_missing_keys(raw).select(*staged_columns(raw))
 
 
+def row_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """A 64-bit hash of a row's values over ``columns`` (all by default); equal rows hash alike.
+
+    Float values are normalised first (-0.0 as 0.0, NaN as null), as Spark
+    does for grouping keys, so rows that grouping treats as equal share a hash.
+    """
+    types = dict(df.dtypes)
+    values = []
+    for c in columns or df.columns:
+        if types[c] in ("float", "double"):
+            values.append(F.when(~F.isnan(F.col(c)), F.col(c) + F.lit(0.0)))
+        else:
+            values.append(F.col(c))
+    return F.xxhash64(*values)
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row over all columns; nulls compare equal."""
-    return df.distinct()
+    """One row per distinct row over all columns; nulls compare equal.
+
+    Rows are shuffled by a hash of the whole row and deduplicated after the
+    shuffle. Repeats are a small share of an export, so combining them before
+    the shuffle would save little data and cost a hash table over every row
+    in the reading tasks; and hashing whole rows keeps a hot product or user
+    from making a hot task.
+    """
+    return df.withColumn("_row_hash", row_hash(df)).repartition("_row_hash").distinct().drop("_row_hash")
 
 
 def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:

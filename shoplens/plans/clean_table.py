@@ -28,6 +28,7 @@ from shoplens.operators.cleaning import (
     fill_defaults,
     filled_columns,
     filter_valid_events,
+    row_hash,
     stage_events,
     valid_event_condition_on,
 )
@@ -65,13 +66,9 @@ def clean_for_storage(staged_distinct: DataFrame) -> DataFrame:
 ROWS_PER_FILE = 10_000_000
 
 
-def _bucket(writers: Column) -> Column:
+def _bucket(staged: DataFrame, writers: Column) -> Column:
     """A hash bucket of the row's nine staged values below ``writers``; equal rows share a bucket."""
-    price = F.col("price")
-    # Normalise -0.0 and NaN so rows equal for the deduplication hash alike.
-    price_key = F.when(~F.isnan(price), price + F.lit(0.0))
-    values = [price_key if c == "price" else F.col(c) for c in EVENT_COLUMNS]
-    return F.pmod(F.xxhash64(*values), writers).cast("int")
+    return F.pmod(row_hash(staged, EVENT_COLUMNS), writers).cast("int")
 
 
 def _writers_per_day(staged: DataFrame, rows_per_file: int) -> Column:
@@ -105,7 +102,7 @@ def _clustered(staged: DataFrame, files_per_day: int | None, rows_per_file: int)
     """
     writers = F.lit(files_per_day) if files_per_day else _writers_per_day(staged, rows_per_file)
     keyed = staged.withColumns(
-        {PARTITION_COLUMN: event_day("eventTime"), "_bucket": _bucket(writers)}
+        {PARTITION_COLUMN: event_day("eventTime"), "_bucket": _bucket(staged, writers)}
     )
     return keyed.repartition(PARTITION_COLUMN, "_bucket").distinct().drop("_bucket", PARTITION_COLUMN)
 
