@@ -249,7 +249,14 @@ def late_delivery_profile(spark: SparkSession, main_raw: DataFrame, late_raw: Da
         repeated = main.alias("m").join(F.broadcast(late.alias("l")), _null_safe_match("m", "l", keys), "left_semi")
         seen = F.broadcast(repeated.distinct().withColumn("_resent", F.lit(True)).alias("s"))
     else:
-        seen = main.distinct().withColumn("_resent", F.lit(True)).alias("s")
+        # Only main rows of the delivery's days can be re-sent ones; the list
+        # of days is bounded by the calendar.
+        days = [r[0] for r in late.select(PARTITION_COLUMN).distinct().collect()]
+        known = [d for d in days if d is not None]
+        keep = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
+        if any(d is None for d in days):
+            keep = keep | F.col(PARTITION_COLUMN).isNull()
+        seen = drop_duplicate_rows(main.where(keep)).withColumn("_resent", F.lit(True)).alias("s")
     flagged = late.alias("l").join(seen, _null_safe_match("l", "s", keys), "left").select(
         *[F.col(f"l.{c}") for c in keys], F.coalesce(F.col("s._resent"), F.lit(False)).alias("resent")
     )
