@@ -65,6 +65,9 @@ def clean_for_storage(staged_distinct: DataFrame) -> DataFrame:
 # 10 million clean rows, roughly half a gigabyte of compressed Parquet.
 ROWS_PER_FILE = 10_000_000
 
+# Most days whose writer counts enter the plan as a literal map (about 55 years).
+MAX_DAYS_IN_PLAN = 20_000
+
 
 def _bucket(staged: DataFrame, writers: Column) -> Column:
     """A hash bucket of the row's nine staged values below ``writers``; equal rows share a bucket."""
@@ -87,6 +90,10 @@ def _writers_per_day(staged: DataFrame, rows_per_file: int) -> Column:
     day = event_day("eventTime")
     if not known:
         return F.lit(undated)
+    if len(known) > MAX_DAYS_IN_PLAN:
+        # Times scattered over more days than the plan should carry: give every
+        # day the writers of the busiest one.
+        return F.lit(max([w for _, w in known] + [undated]))
     lookup = F.create_map(*[F.lit(v) for d, w in known for v in (d, w)])
     return F.when(day.isNull(), F.lit(undated)).otherwise(F.coalesce(F.try_element_at(lookup, day), F.lit(1)))
 

@@ -210,3 +210,13 @@ def test_late_arrival_hours_counts_whole_hours_back(spark):
     rows = clean_table.late_arrival_hours(main, late).collect()
     got = sorted(((r.hours_before_end, r.late_rows, r.share_within) for r in rows), key=repr)
     assert got == sorted([(-1, 1, 1 / 3), (0, 1, 2 / 3), (1, 1, 1.0), (None, 1, None)], key=repr)
+
+
+def test_many_days_fall_back_to_one_writer_count(spark, scratch, monkeypatch):
+    monkeypatch.setattr(clean_table, "MAX_DAYS_IN_PLAN", 1)
+    # Made-up events on two days, more days than the (lowered) limit allows.
+    rows = [(f"2019-11-0{d} 10:{m:02d}:00 UTC", "view", 300 + m, 1, "a.b", "x", 5.0, 7, "s7") for d in (3, 4) for m in range(6)]
+    raw = raw_frame(spark, rows)
+    path = os.path.join(scratch, "clean")
+    clean_table.write_clean_table(raw, path, rows_per_file=2)
+    assert _multiset(clean_table.read_clean_table(spark, path)) == _multiset(cleaning.clean_raw(raw))
