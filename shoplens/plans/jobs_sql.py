@@ -486,3 +486,8 @@ SELECT hours_before_end, late_rows,
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
     / sum(late_rows) OVER (PARTITION BY hours_before_end IS NOT NULL) END AS share_within
 FROM c"""
+
+PROJECT_COLUMNS_SQL = f"""{_CLEAN} SELECT eventTime AS time, productId AS product, brand, categoryCode, price,
+  {_MAIN} AS main_category, CAST(round(CAST(price AS DOUBLE) * 100) AS BIGINT) AS price_cents,
+  CAST(hour(eventTime) AS INTEGER) AS hour
+FROM clean"""
