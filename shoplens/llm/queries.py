@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact_dedup, mixing, piece_codec, quality, secret_scan, simhash_dedup, token_counts
+from shoplens.llm import exact_dedup, line_dedup, mixing, piece_codec, quality, secret_scan, simhash_dedup, token_counts
 from shoplens.llm.columns import whole_text
 from shoplens.sources.tables import read_table
 
@@ -60,6 +60,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its lines that equal or nearly equal an earlier line of the corpus."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near copies."""
     groups = simhash_dedup.near_copy_groups(read_table(spark, data_dir, "documents"))
