@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact_dedup, line_dedup, mixing, piece_codec, quality, secret_scan, simhash_dedup, token_counts
+from shoplens.llm import exact_dedup, line_dedup, mixing, piece_codec, quality, secret_scan, simhash_dedup, suffix_dedup, token_counts
 from shoplens.llm.columns import whole_text
 from shoplens.sources.tables import read_table
 
@@ -44,6 +44,30 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(docs, token_counts.vocabulary(model_file())).withColumnRenamed("id", "doc_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it repeats earlier documents, and the digest of what is left."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = F.transform("removed", lambda s: (s["to"] - s["from"]).cast("long"))
+    passages = suffix_dedup.repeated_passages(docs).select(
+        "text_id",
+        "first",
+        F.aggregate(spans, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    text = whole_text("text").cast("binary")
+    known = docs.select("doc_id", F.xxhash64(text).alias("text_id"), F.octet_length(text).cast("long").alias("n_bytes"))
+    # A later copy of a text repeats all of it, unless the text is too short to repeat anything.
+    copy = (F.col("doc_id") != F.col("first")) & (F.col("n_bytes") >= suffix_dedup.LENGTH)
+    return known.join(passages, "text_id").select(
+        "doc_id",
+        "n_bytes",
+        F.when(copy, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
+        F.when(copy, F.lit(1).cast("long")).otherwise(F.col("n_spans")).alias("n_spans"),
+        F.when(copy, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
+    )
+
+
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents repeated so that large sources weigh less, in random order."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
