@@ -49,22 +49,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     spans = F.transform("removed", lambda s: (s["to"] - s["from"]).cast("long"))
     passages = suffix_dedup.repeated_passages(docs).select(
-        "text_id",
-        "first",
-        F.aggregate(spans, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("id").alias("doc_id"),
+        F.aggregate(spans, F.lit(0).cast("long"), lambda total, n: total + n).alias("removed"),
+        F.size("removed").cast("long").alias("spans"),
+        F.sha2("kept", 256).alias("kept"),
     )
     text = whole_text("text").cast("binary")
-    known = docs.select("doc_id", F.xxhash64(text).alias("text_id"), F.octet_length(text).cast("long").alias("n_bytes"))
-    # A later copy of a text repeats all of it, unless the text is too short to repeat anything.
-    copy = (F.col("doc_id") != F.col("first")) & (F.col("n_bytes") >= suffix_dedup.LENGTH)
-    return known.join(passages, "text_id").select(
+    known = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
+    # A document without a row copies an earlier one and repeats all of it, unless it is too short to repeat anything.
+    all_gone = F.col("n_bytes") >= suffix_dedup.LENGTH
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return known.join(passages, "doc_id", "left").select(
         "doc_id",
         "n_bytes",
-        F.when(copy, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
-        F.when(copy, F.lit(1).cast("long")).otherwise(F.col("n_spans")).alias("n_spans"),
-        F.when(copy, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
+        F.coalesce("removed", F.when(all_gone, F.col("n_bytes")).otherwise(0)).alias("n_removed"),
+        F.coalesce("spans", all_gone.cast("long")).alias("n_spans"),
+        F.coalesce("kept", F.when(all_gone, nothing).otherwise(F.col("sha256"))).alias("kept_sha256"),
     )
 
 

@@ -7,9 +7,11 @@ first dealt out by content, and only those that can repeat are sorted.
 
 * Each string's anchor is the smallest hash among its short substrings. Equal
   strings have equal anchors, and neighbouring strings mostly share theirs.
-* Text whose anchors occur in no other text is left out.
-* The rest is cut where the anchor changes, and the pieces with an anchor meet
-  in one task, each distinct piece once.
+* Text is cut where the anchor changes. Pieces whose anchor no other text has are
+  left out. If all texts have the same piece with an anchor, the oldest keeps it
+  and the others lose it.
+* Only pieces that differ although they share an anchor, as at the ends of a
+  repeated passage, are moved. They meet in one task, each distinct piece once.
 * There the suffixes are sorted by the difference cover modulo 3: triples at two
   of three positions are sorted and named, the string of names is sorted by the
   same method, the remaining suffixes are merged in, and neighbours in the
@@ -106,43 +108,63 @@ def _bytes(text: bytes) -> np.ndarray:
     return np.frombuffer(text, np.uint8)
 
 
-def _list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_hashes(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """A hash of the bytes that each run of strings covers: a sum over its 8-byte words, weighted by place."""
+    words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+    words = (words ^ (words >> np.uint64(31))) * MULTIPLIERS[2]
+    words ^= words >> np.uint64(29)
+    place = np.full(len(words), MULTIPLIERS[0])
+    back = np.full(len(words), np.uint64(pow(int(MULTIPLIERS[0]), -1, 2**64)))
+    place[0] = back[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(place))])
+    ends = lasts + LENGTH - 7
+    return (sums[ends] - sums[firsts]) * np.cumprod(back)[firsts] + (ends - firsts).astype(np.uint64)
+
+
+def _list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchor and hash of each text's distinct pieces."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1_000):
-            part = batch.slice(at, 1_000)
-            found = [np.unique(string_anchors(_bytes(text.as_buffer()))) for text in part.column("text")]
-            texts = np.repeat(part.column("text_id").to_numpy(), list(map(len, found)))
-            anchors = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(texts)], names=["anchor", "text_id"])
+            part, found = batch.slice(at, 1_000), [np.empty((2, 0), np.uint64)]
+            for text in part.column("text"):
+                data = _bytes(text.as_buffer())
+                if len(data) >= LENGTH:
+                    anchors = string_anchors(data)
+                    firsts, lasts = _runs(anchors)
+                    found.append(np.unique([anchors[firsts], _piece_hashes(data, firsts, lasts)], axis=1))
+                else:
+                    found.append(found[0])
+            ids = np.repeat(part.column("id").to_numpy(), [f.shape[1] for f in found[1:]])
+            anchors, hashes = np.concatenate(found, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(hashes), pa.array(ids)], names=["anchor", "hash", "id"])
 
 
-PIECES = "anchor long, piece binary, text_id long, first long, start int"
+PIECES = "anchor long, piece binary, id long, start int"
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of each text whose anchors other texts have too."""
+    """The pieces of each text whose anchors other texts have with other pieces."""
 
     def pieces(row: dict) -> Iterator[tuple]:
-        data = _bytes(row["text"])
-        anchors = string_anchors(data)
+        text, anchors = row["text"], string_anchors(_bytes(row["text"]))
         firsts, lasts = _runs(anchors)
         found = anchors[firsts].view(np.int64)
         busy = np.isin(found, row["busy"])
-        for run in np.flatnonzero(np.isin(found, row["shared"])):
+        for run in np.flatnonzero(np.isin(found, row["differing"])):
             first, last = int(firsts[run]), int(lasts[run])
             if not busy[run]:
-                yield int(found[run]), row["text"][first : last + LENGTH], row["text_id"], row["first"], first
+                yield int(found[run]), text[first : last + LENGTH], row["id"], first
                 continue
             for start in range(first, last + 1):
-                string = row["text"][start : start + LENGTH]
+                string = text[start : start + LENGTH]
                 own = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
-                yield own, string, row["text_id"], row["first"], start
+                yield own, string, row["id"], start
 
-    types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32()]
+    types = [pa.int64(), pa.binary(), pa.int64(), pa.int32()]
     names = [field.split(" ")[0] for field in PIECES.split(", ")]
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
-            rows = [piece for row in batch.slice(at, 500).to_pylist() for piece in pieces(row)]
+            rows = [piece for row in batch.slice(at, 500).to_pylist() if row["differing"] for piece in pieces(row)]
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -185,7 +207,7 @@ def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held, size = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("piece_id", "anchor", "piece", "first"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("piece_id", "anchor", "piece", "oldest"))):
             if size > CHUNK_BYTES and row[1] != held[-1][1]:
                 yield judged(held)
                 held, size = [], 0
@@ -196,57 +218,78 @@ def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
+
+    def gone(row: dict) -> np.ndarray:
+        data = _bytes(row["text"])
+        # Adding one where a span starts and taking it off where it ends counts the spans over each byte.
+        depth = np.zeros(len(data) + 1, np.int64)
+        for found in row["spans"] or ():
+            depth[found["from"]] += 1
+            depth[found["to"]] -= 1
+        if row["repeated"]:
+            anchors = string_anchors(data)
+            firsts, lasts = _runs(anchors)
+            lost = np.isin(anchors[firsts].view(np.int64), row["repeated"])
+            np.add.at(depth, firsts[lost], 1)
+            np.add.at(depth, lasts[lost] + LENGTH, -1)
+        return np.cumsum(depth[:-1]) > 0
+
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part, removed, kept = batch.slice(at, 500), [], []
-            for row in part.select(["text", "spans"]).to_pylist():
-                data = _bytes(row["text"])
-                # Adding one where a span starts and taking it off where it ends counts the spans over each byte.
-                depth = np.zeros(len(data) + 1, np.int64)
-                for span in row["spans"] or ():
-                    depth[span["from"]] += 1
-                    depth[span["to"]] -= 1
-                gone = np.cumsum(depth[:-1]) > 0
-                removed.append([{"from": int(a), "to": int(b)} for a, b in _spans(gone)])
-                kept.append(data[~gone].tobytes())
-            span = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
-            columns = [part.column("text_id"), part.column("first"), pa.array(removed, span), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["text_id", "first", "removed", "kept"])
+            for row in part.to_pylist():
+                marked = gone(row)
+                removed.append([{"from": int(a), "to": int(b)} for a, b in _spans(marked)])
+                kept.append(_bytes(row["text"])[~marked].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(removed, span), pa.array(kept, pa.binary())], names=["id", "removed", "kept"]
+            )
 
 
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", busy_texts: int = BUSY_TEXTS
 ) -> DataFrame:
-    """Per distinct text: ``text_id`` (its 64-bit hash), ``first`` (smallest id), ``removed`` spans and ``kept`` bytes.
+    """Per distinct text, under its smallest ``id``: the spans ``removed`` from it and the bytes ``kept``.
 
-    The spans are those to remove from the document ``first``; its copies repeat
-    every string of it. Missing texts count as empty. Texts whose ids are all
-    null come before all others. An empty table gives an empty result.
+    Copies with a larger id have no row; they repeat every string of the first.
+    Missing texts count as empty. Of rows that repeat an id, the one whose text
+    sorts last counts, and rows without an id are left out. An empty table gives
+    an empty result.
     """
     text = whole_text(text_col).cast("binary")
-    first = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63)))
-    units = docs.select(F.xxhash64(text).alias("text_id"), first.alias("first"), text.alias("text"))
-    texts = units.groupBy("text_id").agg(F.min("first").alias("first"), F.any_value("text").alias("text"))
-
-    listed = texts.select("text_id", "text").mapInArrow(_list_anchors, "anchor long, text_id long").repartition("anchor")
-    met = listed.groupBy("anchor").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"), F.count("*").alias("n"))
-    shared = listed.join(met.where("a < b"), "anchor").groupBy("text_id").agg(
-        F.collect_list("anchor").alias("shared"), F.collect_list(F.when(F.col("n") > busy_texts, F.col("anchor"))).alias("busy")
+    named = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text")).where("id is not null")
+    units = named.groupBy("id").agg(F.max("text").alias("text"))
+    hashes = named.select("id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    firsts = hashes.groupBy("a", "b").agg(F.min("id").alias("first"))
+    copies = hashes.join(firsts, ["a", "b"]).where("id > first").select("id")
+    texts = units.join(copies, "id", "left_anti")
+
+    listed = texts.mapInArrow(_list_pieces, "anchor long, hash long, id long").repartition("anchor")
+    met = listed.groupBy("anchor").agg(
+        F.min("id").alias("oldest"), F.max("id").alias("newest"), F.count("*").alias("n"), (F.min("hash") == F.max("hash")).alias("same")
+    )
+    anchor, same, busy = F.col("anchor"), F.col("same"), F.col("n") > busy_texts
+    shared = listed.join(met.where("oldest < newest"), "anchor").where(~same | (F.col("id") > F.col("oldest"))).groupBy("id").agg(
+        F.collect_set(F.when(same, anchor)).alias("repeated"),
+        F.collect_set(F.when(~same, anchor)).alias("differing"),
+        F.collect_set(F.when(~same & busy, anchor)).alias("busy"),
     )
-    pieces = texts.join(shared, "text_id").mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
+    marked = texts.join(shared, "id", "left")
+    pieces = marked.select("id", "text", "differing", "busy").mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
 
     distinct = pieces.groupBy("piece_id").agg(
-        F.min("first").alias("first"), F.any_value("anchor").alias("anchor"), F.any_value("piece").alias("piece")
+        F.min("id").alias("oldest"), F.any_value("anchor").alias("anchor"), F.any_value("piece").alias("piece")
     )
     by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
     judged = by_anchor.mapInArrow(_judge, "piece_id long, oldest long, parts array<struct<from:int,to:int>>")
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("size").alias("to")))
-    places = pieces.select("piece_id", "text_id", "first", "start", F.octet_length("piece").alias("size"))
+    places = pieces.select("piece_id", "id", "start", F.octet_length("piece").alias("size"))
     gone = places.join(judged, "piece_id").select(
-        "text_id", "start", F.inline(F.when(F.col("first") > F.col("oldest"), whole).otherwise(F.col("parts")))
+        "id", "start", F.inline(F.when(F.col("id") > F.col("oldest"), whole).otherwise(F.col("parts")))
     )
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    spans = gone.groupBy("text_id").agg(F.collect_list(span).alias("spans"))
-    return texts.join(spans, "text_id", "left").select("text_id", "first", "text", "spans").mapInArrow(
-        _remove, "text_id long, first long, removed array<struct<from:int,to:int>>, kept binary"
+    spans = gone.groupBy("id").agg(F.collect_list(span).alias("spans"))
+    return marked.select("id", "text", "repeated").join(spans, "id", "left").mapInArrow(
+        _remove, "id long, removed array<struct<from:int,to:int>>, kept binary"
     )
