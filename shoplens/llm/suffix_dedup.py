@@ -131,7 +131,9 @@ def _list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(data) >= LENGTH:
                     anchors = string_anchors(data)
                     firsts, lasts = _runs(anchors)
-                    found.append(np.unique([anchors[firsts], _piece_hashes(data, firsts, lasts)], axis=1))
+                    pieces = np.array([anchors[firsts], _piece_hashes(data, firsts, lasts)])
+                    distinct = np.unique(pieces[0] * MULTIPLIERS[1] ^ pieces[1], return_index=True)[1]
+                    found.append(pieces[:, distinct])
                 else:
                     found.append(found[0])
             ids = np.repeat(part.column("id").to_numpy(), [f.shape[1] for f in found[1:]])
@@ -267,9 +269,13 @@ def repeated_passages(
 
     listed = texts.mapInArrow(_list_pieces, "anchor long, hash long, id long").repartition("anchor")
     met = listed.groupBy("anchor").agg(
-        F.min("id").alias("oldest"), F.max("id").alias("newest"), F.count("*").alias("n"), (F.min("hash") == F.max("hash")).alias("same")
+        F.min("id").alias("oldest"),
+        F.max("id").alias("newest"),
+        F.min("hash").alias("least"),
+        F.max("hash").alias("most"),
+        F.count("*").alias("n"),
     )
-    anchor, same, busy = F.col("anchor"), F.col("same"), F.col("n") > busy_texts
+    anchor, same, busy = F.col("anchor"), (F.col("hash") == F.col("least")) & (F.col("hash") == F.col("most")), F.col("n") > busy_texts
     shared = listed.join(met.where("oldest < newest"), "anchor").where(~same | (F.col("id") > F.col("oldest"))).groupBy("id").agg(
         F.collect_set(F.when(same, anchor)).alias("repeated"),
         F.collect_set(F.when(~same, anchor)).alias("differing"),
