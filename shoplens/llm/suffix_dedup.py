@@ -267,7 +267,8 @@ def repeated_passages(
     copies = hashes.join(firsts, ["a", "b"]).where("id > first").select("id")
     texts = units.join(copies, "id", "left_anti")
 
-    listed = texts.mapInArrow(_list_pieces, "anchor long, hash long, id long").repartition("anchor")
+    # With no nulls to rule out later, both uses of this table share one shuffle.
+    listed = texts.mapInArrow(_list_pieces, "anchor long, hash long, id long").dropna().repartition("anchor")
     met = listed.groupBy("anchor").agg(
         F.min("id").alias("oldest"),
         F.max("id").alias("newest"),
