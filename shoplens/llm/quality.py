@@ -136,7 +136,7 @@ def train_quality_model(
     sample = docs.join(F.broadcast(wanted.select(F.col("id").alias(id_col)).distinct()), id_col, "left_semi")
     rows = _seen(sample, id_col, text_col, source_col, lang_col).join(wanted, "id")
     # Small by now: a few partitions train faster than many.
-    rows = rows.select("id", "label", *[array_to_vector(v).alias(v) for v in VIEWS]).repartition(4, "id").checkpoint()
+    rows = rows.select("id", "label", *[array_to_vector(v).alias(v) for v in VIEWS]).repartition(4).checkpoint()
 
     held_out = unit_interval("id", F.lit(SEED + 1)) < HELD_OUT
     train, check = rows.where("label is not null").where(~held_out), rows.where("label is not null").where(held_out)
