@@ -9,6 +9,7 @@ from shoplens.functions.expressions import (
     is_missing,
     main_category,
     parse_timestamp,
+    plain_number,
     price_band,
     price_band_index,
     price_band_label,
@@ -25,6 +26,7 @@ __all__ = [
     "is_missing",
     "main_category",
     "parse_timestamp",
+    "plain_number",
     "price_band",
     "price_band_index",
     "price_band_label",

@@ -15,6 +15,11 @@ PRICE_BAND_EDGES = [0, 50, 100, 200, 500, 1000, 2000]
 # Labels of the six bands, lowest first.
 PRICE_BAND_LABELS = ["$0-50", "$50-100", "$100-200", "$200-500", "$500-1000", "$1000-2000"]
 
+WHITE_SPACE = " \t\n\r\f\v"
+#: A whole date and time, with a space or T between them and optionally a fraction and a zone.
+FULL_TIME = r"^\s*\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\s*(UTC|Z|[+-]\d{2}:?\d{2})?\s*$"
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 _SECONDS_PER_DAY = 86400
 _SECONDS_PER_HOUR = 3600
 
@@ -24,8 +29,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_to_null(c: Column | str) -> Column:
-    """Trim surrounding spaces; an empty result becomes null."""
-    trimmed = F.trim(_col(c))
+    """Trim surrounding white space; an empty result becomes null."""
+    trimmed = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(trimmed != "", trimmed)
 
 
@@ -41,18 +46,28 @@ def parse_timestamp(c: Column | str) -> Column:
     """Text to timestamp, null when it does not parse.
 
     Accepts ``2021-10-06 15:15:24 UTC`` as well as ISO text such as
-    ``2021-10-06T15:15:24.000Z``; an impossible date such as day 32 is null.
+    ``2021-10-06T15:15:24.000Z``; an impossible date such as day 32 is null, and
+    so is a part of a time, such as ``12:30`` or ``2021``.
     """
-    return _col(c).try_cast(T.TimestampType())
+    return F.when(_col(c).cast("string").rlike(FULL_TIME), _col(c).try_cast(T.TimestampType()))
 
 
 def to_number(c: Column | str, data_type: T.DataType) -> Column:
     """Cast to a number type; null when the value does not parse or does not fit.
 
     Never fails and never wraps around. Text cast to an integer type must be a
-    plain integer ('12.7' and '5.5e8' are null).
+    plain integer ('12.7' and '5.5e8' are null). A number too large for a
+    floating-point type is null, not infinite.
     """
-    return _col(c).try_cast(data_type)
+    number = _col(c).try_cast(data_type)
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return F.when(~number.isin(float("inf"), float("-inf")), number)
+    return number
+
+
+def plain_number(c: Column | str) -> Column:
+    """Text that is a decimal number, else null: not ``10d``, ``0x1p3``, ``NaN`` or ``Infinity``."""
+    return F.when(_col(c).rlike(PLAIN_NUMBER), _col(c))
 
 
 def event_hour(ts: Column | str) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions import parse_timestamp, to_number, trim_to_null
+from shoplens.functions import parse_timestamp, plain_number, to_number, trim_to_null
 from shoplens.schema import (
     EVENT_COLUMNS,
     FILL_DEFAULTS,
@@ -64,7 +64,9 @@ def cast_columns(df: DataFrame, names: dict[str, str] | None = None) -> DataFram
         target = STAGED_TYPES.get(names.get(c, c))
         if target is None or isinstance(target, T.StringType):
             continue
-        casts[c] = _typed(F.col(c), target).alias(c)
+        fraction = isinstance(target, (T.FloatType, T.DoubleType))
+        value = plain_number(c) if fraction and isinstance(df.schema[c].dataType, T.StringType) else F.col(c)
+        casts[c] = _typed(value, target).alias(c)
     return df.withColumns(casts)
 
 
@@ -191,18 +193,18 @@ def filter_valid_events(df: DataFrame, event_types: list[str] | None = None) ->
     return df.where(valid_event_condition(event_types))
 
 
-def clean_events(staged: DataFrame) -> DataFrame:
-    """Staged events to the clean table: deduplicate, fill, filter (one projection, one filter)."""
+def clean_events(staged: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Staged events to the clean table: deduplicate, fill with ``defaults``, filter (one projection, one filter)."""
     deduplicated = drop_duplicate_rows(staged)
-    filled = filled_columns(deduplicated)
+    filled = filled_columns(deduplicated, defaults)
     return deduplicated.select(
         *[filled.get(c, F.col(c)).alias(c) for c in deduplicated.columns]
     ).where(valid_event_condition())
 
 
-def clean_raw(raw: DataFrame) -> DataFrame:
+def clean_raw(raw: DataFrame, defaults: dict | None = None) -> DataFrame:
     """Raw export straight to the clean table."""
-    return clean_events(stage_events(raw))
+    return clean_events(stage_events(raw), defaults)
 
 
 def stage_text(text: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import main_category
-from shoplens.operators.joins import join_bounded, join_small
+from shoplens.operators.joins import join_bounded
 from shoplens.operators.rankings import top_categories, top_n
 from shoplens.storage import shared_dir
 
@@ -147,7 +147,7 @@ def price_outliers(df: DataFrame, k: float = 1.5) -> DataFrame:
         "main_category", "lower_fence", "upper_fence"
     )
     events = df.withColumn("main_category", main_category("categoryCode"))
-    joined = join_small(events, fences, "main_category")
+    joined = events.join(fences, "main_category")
     price = F.col("price").cast("double")
     return joined.where((price < F.col("lower_fence")) | (price > F.col("upper_fence"))).select(
         *df.columns, "main_category", "lower_fence", "upper_fence"
@@ -162,14 +162,14 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
 
     Each pair uses the rows where both values are present. A pair with fewer
     than two such rows, or with a constant column, has a null correlation.
-    All pairs come from one aggregation pass.
+    All pairs come from one aggregation.
     """
     columns = columns or CORRELATION_COLUMNS
-    # Shift each column by its minimum, in its own type, before widening to
-    # double: ids near 2e18 then keep their low digits and the co-moments do
-    # not cancel. Correlation does not change under a shift.
-    shifts = df.agg(*[F.min(c).alias(c) for c in columns])
-    values = df.select(*[(F.col(c) - shifts.select(c).scalar()).cast("double").alias(c) for c in columns])
+    # Widened to double first, so that no difference overflows, then shifted by
+    # the minimum: sums over ids near 2e18 would lose their low digits otherwise.
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    least = wide.agg(*[F.min(c).alias(c) for c in columns])
+    values = wide.select(*[(F.col(c) - least.select(c).scalar()).alias(c) for c in columns])
     aggs = []
     for i, a in enumerate(columns):
         for b in columns[i:]:

@@ -1,10 +1,6 @@
-"""Joins of a large event table with a small derived table.
+"""Join of a large event table with a side that is small by construction, such as a top-n.
 
-A side is broadcast only when its size is known to be small: either it is
-bounded by construction (a top-n result), or it is counted first. The counted
-side is checkpointed into the shared folder so the count and the join read the
-same materialised rows and its lineage is cut. Beyond the bound, a shuffle join
-is planned and adaptive execution splits skewed keys.
+Other joins carry no hint: Spark broadcasts a side by its measured size.
 """
 
 from __future__ import annotations
@@ -12,23 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.storage import shared_dir
-
-# Largest number of rows of a counted side that is still broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with a side whose row count is bounded by construction (such as a top-n)."""
     return big.join(F.broadcast(small), on, how)
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with a derived side that is usually small, broadcasting it only after a size check."""
-    shared_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
-    rows = small.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

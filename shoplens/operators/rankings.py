@@ -212,7 +212,7 @@ def price_changes(df: DataFrame) -> DataFrame:
 def brand_daily_trend(df: DataFrame) -> DataFrame:
     """Events per brand and UTC day, with the mean daily events of the 7 days ending that day.
 
-    Days without events count as zero in the mean. The window runs over one
+    Days without events count as zero in the mean; days before the first event of all do not count. The window runs over one
     brand's daily counts (at most one row per day), never over raw events.
     """
     from shoplens.functions import event_day
@@ -223,4 +223,6 @@ def brand_daily_trend(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("events"))
     )
     week = Window.partitionBy("brand").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
-    return daily.withColumn("rolling_7d_mean", F.sum("events").over(week) / F.lit(7.0))
+    first_day = df.agg(F.min(event_day("eventTime"))).scalar()
+    covered = F.least(F.date_diff("day", first_day) + 1, F.lit(7))
+    return daily.withColumn("rolling_7d_mean", F.sum("events").over(week) / covered)

@@ -33,7 +33,6 @@ from shoplens.operators.cleaning import (
     valid_event_condition_on,
 )
 from shoplens.schema import CLEAN_SCHEMA, EVENT_COLUMNS
-from shoplens.operators.joins import BROADCAST_MAX_ROWS
 from shoplens.storage import shared_dir
 
 PARTITION_COLUMN = "event_date"
@@ -45,8 +44,8 @@ STORED_SCHEMA = T.StructType(
 )
 
 
-def clean_for_storage(staged_distinct: DataFrame) -> DataFrame:
-    """Distinct staged rows to clean rows with lineage flags and the day partition."""
+def clean_for_storage(staged_distinct: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Distinct staged rows to clean rows, filled with ``defaults``, with lineage flags and the day partition."""
     flagged = staged_distinct.withColumns(
         {
             "brand_imputed": F.col("brand").isNull(),
@@ -54,7 +53,7 @@ def clean_for_storage(staged_distinct: DataFrame) -> DataFrame:
         }
     )
     return (
-        flagged.transform(fill_defaults)
+        flagged.transform(fill_defaults, defaults)
         .transform(filter_valid_events)
         .withColumn(PARTITION_COLUMN, event_day("eventTime"))
         .select(*EVENT_COLUMNS, *LINEAGE_COLUMNS, PARTITION_COLUMN)
@@ -65,9 +64,6 @@ def clean_for_storage(staged_distinct: DataFrame) -> DataFrame:
 # 10 million clean rows, roughly half a gigabyte of compressed Parquet.
 ROWS_PER_FILE = 10_000_000
 
-# Most days whose writer counts enter the plan as a literal map (about 55 years).
-MAX_DAYS_IN_PLAN = 20_000
-
 
 def _bucket(staged: DataFrame, writers: Column) -> Column:
     """A hash bucket of the row's nine staged values below ``writers``; equal rows share a bucket."""
@@ -90,10 +86,6 @@ def _writers_per_day(staged: DataFrame, rows_per_file: int) -> Column:
     day = event_day("eventTime")
     if not known:
         return F.lit(undated)
-    if len(known) > MAX_DAYS_IN_PLAN:
-        # Times scattered over more days than the plan should carry: give every
-        # day the writers of the busiest one.
-        return F.lit(max([w for _, w in known] + [undated]))
     lookup = F.create_map(*[F.lit(v) for d, w in known for v in (d, w)])
     return F.when(day.isNull(), F.lit(undated)).otherwise(F.coalesce(F.try_element_at(lookup, day), F.lit(1)))
 
@@ -115,7 +107,7 @@ def _clustered(staged: DataFrame, files_per_day: int | None, rows_per_file: int)
 
 
 def _write(rows: DataFrame, path: str, mode: str) -> None:
-    rows.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def append_clean_rows(rows: DataFrame, path: str) -> None:
@@ -124,15 +116,17 @@ def append_clean_rows(rows: DataFrame, path: str) -> None:
 
 
 def write_clean_table(raw: DataFrame, path: str, files_per_day: int | None = None,
-                      rows_per_file: int = ROWS_PER_FILE) -> None:
+                      rows_per_file: int = ROWS_PER_FILE, defaults: dict | None = None) -> None:
     """Clean raw events and store them at ``path``, replacing what was there.
 
+    Missing values are filled with ``defaults`` (column to value), by default the job's own.
+
     Each day is written by ``files_per_day`` tasks, or by default by as many
     as its rows need at ``rows_per_file`` per file, so busy days do not make
     large files or slow tasks. Overwriting makes a rerun after a stop leave
     neither partial nor doubled rows.
     """
-    rows = clean_for_storage(_clustered(stage_events(raw), files_per_day, rows_per_file))
+    rows = clean_for_storage(_clustered(stage_events(raw), files_per_day, rows_per_file), defaults)
     _write(rows, path, "overwrite")
 
 
@@ -203,14 +197,7 @@ def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str) ->
     existing = _staged_identity(stored.where(keep)).select(*EVENT_COLUMNS, PARTITION_COLUMN)
     probe = _staged_identity(candidates).select(*EVENT_COLUMNS, PARTITION_COLUMN)
     keys = EVENT_COLUMNS + [PARTITION_COLUMN]
-    if candidates.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        # A small delivery: find the stored rows it repeats by streaming the
-        # stored days past the broadcast candidates, then drop those few
-        # repeats from the candidates; the stored rows are never shuffled.
-        repeats = existing.alias("e").join(F.broadcast(probe.alias("p")), _null_safe_match("e", "p", keys), "left_semi")
-        fresh = probe.alias("p").join(F.broadcast(repeats.alias("r")), _null_safe_match("p", "r", keys), "left_anti")
-    else:
-        fresh = probe.alias("p").join(existing.alias("e"), _null_safe_match("p", "e", keys), "left_anti")
+    fresh = probe.alias("p").join(existing.alias("e"), _null_safe_match("p", "e", keys), "left_anti")
     # Restore the filled values of the surviving candidates.
     return clean_for_storage(fresh.drop(PARTITION_COLUMN))
 
@@ -241,8 +228,8 @@ def late_delivery_profile(spark: SparkSession, main_raw: DataFrame, late_raw: Da
     repeat a row of the main export, how many are new, and how many of those
     pass the validity test (the rows a merge adds when the main export is stored).
 
-    The delivery is deduplicated and materialised once; when its size allows,
-    it is broadcast and the main export is only scanned, never shuffled.
+    The delivery is deduplicated and materialised once, and compared with the
+    main export's rows of the same days.
     """
     shared_dir(spark)
     late = (
@@ -252,18 +239,13 @@ def late_delivery_profile(spark: SparkSession, main_raw: DataFrame, late_raw: Da
     )
     main = stage_events(main_raw).withColumn(PARTITION_COLUMN, event_day("eventTime"))
     keys = EVENT_COLUMNS + [PARTITION_COLUMN]
-    if late.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        repeated = main.alias("m").join(F.broadcast(late.alias("l")), _null_safe_match("m", "l", keys), "left_semi")
-        seen = F.broadcast(repeated.distinct().withColumn("_resent", F.lit(True)).alias("s"))
-    else:
-        # Only main rows of the delivery's days can be re-sent ones; the list
-        # of days is bounded by the calendar.
-        days = [r[0] for r in late.select(PARTITION_COLUMN).distinct().collect()]
-        known = [d for d in days if d is not None]
-        keep = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-        if any(d is None for d in days):
-            keep = keep | F.col(PARTITION_COLUMN).isNull()
-        seen = drop_duplicate_rows(main.where(keep)).withColumn("_resent", F.lit(True)).alias("s")
+    # Only main rows of the delivery's days can be re-sent ones; the list of days is bounded by the calendar.
+    days = [r[0] for r in late.select(PARTITION_COLUMN).distinct().collect()]
+    known = [d for d in days if d is not None]
+    keep = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        keep = keep | F.col(PARTITION_COLUMN).isNull()
+    seen = drop_duplicate_rows(main.where(keep)).withColumn("_resent", F.lit(True)).alias("s")
     flagged = late.alias("l").join(seen, _null_safe_match("l", "s", keys), "left").select(
         *[F.col(f"l.{c}") for c in keys], F.coalesce(F.col("s._resent"), F.lit(False)).alias("resent")
     )

@@ -18,7 +18,7 @@ def export_staged_csv(spark: SparkSession, staged: DataFrame, folder: str) -> Da
     Staging is a per-row projection, so the write narrows to one task without
     a shuffle: rows stream into the file as they are staged, in input order.
     """
-    write_csv_coalesced(staged, folder, files=1)
+    write_csv_coalesced(staged, folder, files=1, keep_spaces=True)
     return read_csv_typed(spark, folder, STAGED_SCHEMA)
 
 
@@ -28,5 +28,5 @@ def export_clean_csv(spark: SparkSession, clean: DataFrame, folder: str) -> Data
     The deduplication before it stays parallel; only its output rows are
     shuffled to the single writer task.
     """
-    write_csv_repartitioned(clean, folder, files=1)
+    write_csv_repartitioned(clean, folder, files=1, keep_spaces=True)
     return read_csv_typed(spark, folder, STAGED_SCHEMA)

@@ -309,10 +309,10 @@ FROM clean JOIN f ON {_MAIN} = f.main_category
 WHERE CAST(price AS DOUBLE) < lower_fence OR CAST(price AS DOUBLE) > upper_fence"""
 
 _VARS = ["price", "userId", "productId", "categoryId"]
-# Each variable is shifted by its minimum in its own type before widening to
-# double (exact for ids near 2e18); correlation does not change under a shift.
+# Each variable is widened to double and then shifted by its minimum, which
+# keeps these plain sums of squares accurate; correlation does not change under a shift.
 CORRELATION_MATRIX_SQL = _CLEAN + ", v AS (SELECT " + ", ".join(
-    f"CAST({c} - (SELECT min({c}) FROM clean) AS DOUBLE) AS {c}" for c in _VARS
+    f"CAST({c} AS DOUBLE) - (SELECT min(CAST({c} AS DOUBLE)) FROM clean) AS {c}" for c in _VARS
 ) + " FROM clean) " + " UNION ALL ".join(
     f"""SELECT '{a}' AS col_a, '{b}' AS col_b, CASE
       WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 THEN NULL
@@ -451,8 +451,8 @@ BRAND_DAILY_TREND_SQL = f"""{_CLEAN},
 d AS (SELECT brand, CAST(eventTime AS DATE) AS day, count(*) AS events FROM clean
       WHERE eventTime IS NOT NULL GROUP BY 1, 2)
 SELECT brand, day, events,
-  sum(events) OVER (PARTITION BY brand ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0
-    AS rolling_7d_mean
+  sum(events) OVER (PARTITION BY brand ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+    / least(7, date_diff('day', (SELECT min(day) FROM d), day) + 1) AS rolling_7d_mean
 FROM d"""
 
 _LATE_STAGED = _staged_from("late_events")

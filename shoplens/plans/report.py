@@ -47,6 +47,14 @@ REPORT_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "price_density": distributions.price_density,
     "conversion_funnel": sessions.conversion_funnel,
     "category_conversion": sessions.category_conversion,
+    "session_summary": sessions.session_summary,
+    "price_outliers": distributions.price_outliers,
+}
+
+# Results that describe the raw export itself.
+RAW_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "raw_missing_counts": profile.missing_counts,
+    "cleaning_stage_counts": profile.cleaning_stage_counts,
 }
 
 
@@ -60,13 +68,13 @@ def write_behavior_report(spark: SparkSession, raw: DataFrame, folder: str, para
     def keep(item):
         name, build = item
         path = os.path.join(folder, name)
-        build(clean).write.mode("overwrite").parquet(path)
+        build(raw if name in RAW_RESULTS else clean).write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count(), path
 
     # The results are independent jobs over the same stored table; submitting
     # a few at once keeps the cluster busy while small jobs finish.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        index = list(pool.map(keep, REPORT_RESULTS.items()))
+        index = list(pool.map(keep, [*REPORT_RESULTS.items(), *RAW_RESULTS.items()]))
     clean_rows = clean.count()
     index.insert(0, ("clean_events", clean_rows, clean_path))
     return spark.createDataFrame(index, "result string, rows bigint, path string")

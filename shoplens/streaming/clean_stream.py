@@ -140,7 +140,7 @@ def _advance_funnel(key, frames, state):
     else:
         first_view, last_purchase, reached, carts = None, None, 0, []
     for frame in frames:
-        times = frame["eventTime"].astype("int64") // 1000
+        times = frame["eventTime"].astype("datetime64[us]").astype("int64")
         kinds = frame["eventType"]
         views = times[kinds == "view"]
         if len(views):

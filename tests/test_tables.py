@@ -94,9 +94,7 @@ def test_staged_export_keeps_rows(spark, scratch):
     assert _multiset(back) == _multiset(staged)
 
 
-def test_merge_without_broadcast_matches(spark, scratch, monkeypatch):
-    """A delivery above the broadcast limit takes the shuffle anti-join, same result."""
-    monkeypatch.setattr(clean_table, "BROADCAST_MAX_ROWS", 0)
+def test_merge_equals_cleaning_everything_at_once(spark, scratch):
     main = raw_frame(spark, HAND_ROWS[:8])
     late = raw_frame(spark, HAND_ROWS[4:])
     path = os.path.join(scratch, "clean")
@@ -153,15 +151,12 @@ def test_late_delivery_profile_counts_resent_and_new_rows(spark):
     ]
 
 
-def test_late_delivery_profile_new_valid_rows_are_what_a_merge_adds(spark, scratch, monkeypatch):
+def test_late_delivery_profile_new_valid_rows_are_what_a_merge_adds(spark, scratch):
     main, late = _late_profile_case(spark)
     path = os.path.join(scratch, "clean")
     clean_table.write_clean_table(main, path)
     added = clean_table.merge_events(spark, late, path)
-    broadcast = _profile_rows(spark, main, late)
-    assert sum(r[4] for r in broadcast) == added
-    monkeypatch.setattr(clean_table, "BROADCAST_MAX_ROWS", 0)
-    assert _profile_rows(spark, main, late) == broadcast
+    assert sum(r[4] for r in _profile_rows(spark, main, late)) == added
 
 
 def _files_by_day(path):
@@ -212,9 +207,8 @@ def test_late_arrival_hours_counts_whole_hours_back(spark):
     assert got == sorted([(-1, 1, 1 / 3), (0, 1, 2 / 3), (1, 1, 1.0), (None, 1, None)], key=repr)
 
 
-def test_many_days_fall_back_to_one_writer_count(spark, scratch, monkeypatch):
-    monkeypatch.setattr(clean_table, "MAX_DAYS_IN_PLAN", 1)
-    # Made-up events on two days, more days than the (lowered) limit allows.
+def test_several_files_a_day_hold_the_clean_rows(spark, scratch):
+    # Made-up events on two days.
     rows = [(f"2019-11-0{d} 10:{m:02d}:00 UTC", "view", 300 + m, 1, "a.b", "x", 5.0, 7, "s7") for d in (3, 4) for m in range(6)]
     raw = raw_frame(spark, rows)
     path = os.path.join(scratch, "clean")
