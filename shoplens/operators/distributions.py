@@ -124,16 +124,13 @@ def approx_category_quartiles(df: DataFrame, n: int = 5, accuracy: int = 10000)
     the exact rank; memory per category is fixed by ``accuracy``.
     """
     q = F.percentile_approx("price", QUARTILES, accuracy)
-    return (
-        top_category_prices(df, n)
-        .groupBy("main_category")
-        .agg(q.alias("_q"))
-        .select(
-            "main_category",
-            F.col("_q")[0].alias("q1"),
-            F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"),
-        )
+    # Sketched for every category, so that the events are read once.
+    sketched = _category_prices(df).groupBy("main_category").agg(F.count(F.lit(1)).alias("count"), q.alias("_q"))
+    return top_n(sketched, "count", n).select(
+        "main_category",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"),
     )
 
 

@@ -191,18 +191,20 @@ def price_changes(df: DataFrame) -> DataFrame:
     """Products whose event price varies: events, distinct prices, first and last
     price by event time (ties: lower price first, higher price last), min and max.
 
-    Events without a time are left out. One grouped aggregation; the distinct
-    price count is a second, partial-aggregated level over (product, price).
+    Events without a time are left out. They are first reduced to a row per
+    product and price, from which the product's numbers follow.
     """
     timed = df.where(F.col("eventTime").isNotNull()).select(
         "productId", "eventTime", F.col("price").cast("double").alias("price")
     )
-    order = F.struct("eventTime", "price")
-    per_product = timed.groupBy("productId").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("price").alias("distinct_prices"),
-        F.min_by("price", order).alias("first_price"),
-        F.max_by("price", order).alias("last_price"),
+    per_price = timed.groupBy("productId", "price").agg(
+        F.count(F.lit(1)).alias("n"), F.min("eventTime").alias("first"), F.max("eventTime").alias("last")
+    )
+    per_product = per_price.groupBy("productId").agg(
+        F.sum("n").alias("events"),
+        F.count("price").alias("distinct_prices"),
+        F.min_by("price", F.struct("first", "price")).alias("first_price"),
+        F.max_by("price", F.struct("last", "price")).alias("last_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

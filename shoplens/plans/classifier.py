@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from shoplens.functions import event_hour
+from shoplens.functions import as_percent, event_hour
 
 ENCODED = {"eventType": "label", "brand": "brand_idx", "categoryCode": "category_idx"}
 FEATURES = ["price", "brand_idx", "category_idx", "hour"]
@@ -138,6 +138,7 @@ def predict_event_type(staged: DataFrame, seed: int = 42, max_iter: int = 10) ->
     train = rows.where(~F.col("is_test") & (F.col("label") < len(labels))).select("features", "label")
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = train_classifier(train, max_iter=max_iter, seed=seed)
+    train.unpersist()
     test = rows.where(F.col("is_test"))
     scored = model.transform(test)
     names = F.array(*[F.lit(x) for x in labels])
@@ -163,8 +164,8 @@ def classification_accuracy(predictions: DataFrame) -> DataFrame:
     )
     return totals.select(
         F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
-        F.bround(F.try_divide(F.col("hits") * F.lit(100.0), F.col("test_rows")), 2).alias("accuracy_pct"),
-        F.bround(F.try_divide(F.col("majority") * F.lit(100.0), F.col("test_rows")), 2).alias("majority_pct"),
+        as_percent(F.try_divide("hits", "test_rows"), 2, half_even=True).alias("accuracy_pct"),
+        as_percent(F.try_divide("majority", "test_rows"), 2, half_even=True).alias("majority_pct"),
     )
 
 
@@ -205,8 +206,10 @@ def train_event_classifier(staged: DataFrame, seed: int = 42, max_iter: int = 10
         importances = [float(x) for x in binary.featureImportances.toArray()]
         described.append((labels[code] if code < len(labels) else None, code, binary.getNumTrees,
                           dict(zip(FEATURES, importances))))
-    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("train_rows"))
     spark = staged.sparkSession
+    # One row per event type, taken before the training rows are released.
+    counts = spark.createDataFrame(train.groupBy("label").agg(F.count(F.lit(1)).alias("train_rows")).collect(), "label double, train_rows long")
+    train.unpersist()
     info = spark.createDataFrame(
         described, "event_type string, label int, trees int, importance map<string,double>"
     )

@@ -24,14 +24,14 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_raw(read_shop_events(spark, data_dir))
 
 
-def clean_events_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean events materialised once in the shared folder, for operators that
+def clean_events_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The given columns (default: all) of the clean events, materialised once in the shared folder, for operators that
     read their input more than once: the deduplication shuffle then runs once,
     and the lineage is cut."""
     from shoplens.storage import shared_dir
 
     shared_dir(spark)
-    return clean_events(spark, data_dir).checkpoint(eager=True)
+    return clean_events(spark, data_dir).select(*(columns or "*")).checkpoint(eager=True)
 
 
 def _filled_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def top_categories(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.brand_share(clean_events_once(spark, data_dir))
+    return rankings.brand_share(clean_events(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -210,7 +210,7 @@ def category_share(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.brand_summary(clean_events_once(spark, data_dir))
+    return rankings.brand_summary(clean_events(spark, data_dir))
 
 
 def brand_revenue(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -224,7 +224,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) ->
 # Distributions.
 
 def top_category_prices(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return distributions.top_category_prices(clean_events_once(spark, data_dir), n)
+    return distributions.top_category_prices(clean_events_once(spark, data_dir, "categoryCode", "price"), n)
 
 
 def category_median_price(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -244,7 +244,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.correlation_matrix(clean_events_once(spark, data_dir))
+    return distributions.correlation_matrix(clean_events_once(spark, data_dir, *distributions.CORRELATION_COLUMNS))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sessions.
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.conversion_funnel(clean_events_once(spark, data_dir))
+    return sessions.conversion_funnel(clean_events_once(spark, data_dir, "userSession", "eventType", "eventTime"))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,3 +462,49 @@ def late_arrival_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.sources import read_late_events
 
     return clean_table.late_arrival_hours(read_shop_events(spark, data_dir), read_late_events(spark, data_dir))
+
+
+# Customers and the product catalogue.
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import customers
+
+    return customers.customer_segments(clean_events(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import customers
+
+    return customers.user_retention(clean_events(spark, data_dir))
+
+
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import customers
+
+    columns = ["userId", "productId", "userSession", "eventType", "eventTime"]
+    return customers.purchase_journeys(clean_events_once(spark, data_dir, *columns))
+
+
+def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean events enriched from the product catalogue as a table and return it."""
+    from shoplens.plans import catalogue
+    from shoplens.sources import read_products
+    from shoplens.storage import run_dir
+
+    path = run_dir(spark, "enriched_events")
+    catalogue.enrich_events(read_shop_events(spark, data_dir), read_products(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import catalogue
+    from shoplens.sources import read_products
+
+    events = catalogue.enrich_events(read_shop_events(spark, data_dir), read_products(spark, data_dir))
+    return catalogue.discount_effect(events)
+
+
+def fill_value_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import catalogue
+
+    return catalogue.fill_value_effect(read_shop_events(spark, data_dir))

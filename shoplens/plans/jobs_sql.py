@@ -491,3 +491,64 @@ PROJECT_COLUMNS_SQL = f"""{_CLEAN} SELECT eventTime AS time, productId AS produc
   {_MAIN} AS main_category, CAST(round(CAST(price AS DOUBLE) * 100) AS BIGINT) AS price_cents,
   CAST(hour(eventTime) AS INTEGER) AS hour
 FROM clean"""
+
+CUSTOMER_SEGMENTS_SQL = f"""{_CLEAN},
+p AS (SELECT userId, max(CAST(eventTime AS DATE)) AS last_day, count(*) AS purchases,
+        round(sum(CAST(price AS DOUBLE)), 2) AS spent
+      FROM clean WHERE eventType = 'purchase' AND eventTime IS NOT NULL GROUP BY 1)
+SELECT userId, CAST(date_diff('day', last_day, (SELECT max(last_day) FROM p)) AS INTEGER) AS recency_days, purchases, spent,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INTEGER) AS r_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS f_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS m_score
+FROM p"""
+
+USER_RETENTION_SQL = f"""{_CLEAN},
+a AS (SELECT DISTINCT userId, CAST(eventTime AS DATE) AS day FROM clean WHERE eventTime IS NOT NULL),
+c AS (SELECT userId, min(day) AS cohort_day FROM a GROUP BY 1),
+s AS (SELECT cohort_day, count(*) AS size FROM c GROUP BY 1)
+SELECT cohort_day, CAST(date_diff('day', cohort_day, day) AS INTEGER) AS day_offset, count(*) AS users,
+  count(*) / any_value(size) AS retention
+FROM a JOIN c USING (userId) JOIN s USING (cohort_day) GROUP BY 1, 2"""
+
+PURCHASE_JOURNEYS_SQL = f"""{_CLEAN},
+b AS (SELECT userId, productId, min(eventTime) AS first_purchase FROM clean
+      WHERE eventType = 'purchase' AND eventTime IS NOT NULL GROUP BY 1, 2)
+SELECT b.userId, b.productId, min(v.eventTime) AS first_view, first_purchase,
+  date_diff('second', min(v.eventTime), first_purchase) AS wait_s,
+  count(v.eventTime) AS views, count(DISTINCT v.userSession) AS sessions
+FROM b LEFT JOIN clean v
+  ON v.userId = b.userId AND v.productId = b.productId AND v.eventType = 'view' AND v.eventTime <= first_purchase
+GROUP BY b.userId, b.productId, first_purchase"""
+
+# Clean events whose missing brands and category codes are still null.
+_UNFILLED = f"""SELECT * FROM (
+  SELECT * REPLACE (coalesce(price, CAST(0 AS FLOAT)) AS price, coalesce(userId, 0) AS userId)
+  FROM (SELECT DISTINCT * FROM ({STAGED_EVENTS_SQL})))
+WHERE {_VALID.replace("brand <>", "coalesce(brand, 'Realme') <>")}"""
+
+ENRICHED_EVENTS_SQL = f"""WITH u AS ({_UNFILLED}),
+p AS (SELECT product_id, name AS productName, NULLIF(trim(category_path), '') AS path,
+        CASE WHEN list_price > 0 AND isfinite(list_price) THEN CAST(list_price AS FLOAT) END AS listPrice FROM products)
+SELECT eventTime, eventType, productId, categoryId, coalesce(categoryCode, path, 'electronics.smartphone') AS categoryCode,
+  coalesce(brand, 'Realme') AS brand, price, userId, userSession, productName, listPrice,
+  100 * (CAST(listPrice AS DOUBLE) - CAST(price AS DOUBLE)) / CAST(listPrice AS DOUBLE) AS discountPct
+FROM u LEFT JOIN p ON productId = product_id"""
+
+DISCOUNT_EFFECT_SQL = f"""WITH e AS ({ENRICHED_EVENTS_SQL})
+SELECT {_MAIN} AS main_category, price < listPrice AS discounted,
+  count(*) FILTER (WHERE eventType = 'view') AS views, count(*) FILTER (WHERE eventType = 'cart') AS carts,
+  count(*) FILTER (WHERE eventType = 'purchase') AS purchases,
+  count(*) FILTER (WHERE eventType = 'purchase') / nullif(count(*) FILTER (WHERE eventType = 'view'), 0) AS purchase_rate,
+  coalesce(sum(CAST(price AS DOUBLE)) FILTER (WHERE eventType = 'purchase'), 0) AS revenue,
+  coalesce(sum(CAST(listPrice AS DOUBLE)) FILTER (WHERE eventType = 'purchase'), 0) AS list_revenue
+FROM e WHERE listPrice IS NOT NULL GROUP BY 1, 2"""
+
+FILL_VALUE_EFFECT_SQL = f"""WITH u AS ({_UNFILLED}),
+v AS (SELECT 'brand' AS field, brand AS value, 'Realme' AS fill FROM u
+      UNION ALL SELECT 'main_category', {_MAIN}, 'electronics' FROM u),
+d AS (SELECT field, coalesce(value, fill) AS value, count(*) AS default_events, rank() OVER (PARTITION BY field ORDER BY count(*) DESC) AS default_rank
+      FROM v GROUP BY 1, 2),
+o AS (SELECT field, coalesce(value, 'unknown') AS value, count(*) AS unknown_events, rank() OVER (PARTITION BY field ORDER BY count(*) DESC) AS unknown_rank
+      FROM v GROUP BY 1, 2)
+SELECT field, value, coalesce(default_events, 0) AS default_events, coalesce(unknown_events, 0) AS unknown_events, default_rank, unknown_rank
+FROM d FULL JOIN o USING (field, value)"""

@@ -12,6 +12,7 @@ from shoplens.sources.tables import (
     read_event_export,
     read_job_runs,
     read_late_events,
+    read_products,
     read_shop_events,
     read_table,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "read_event_export",
     "read_job_runs",
     "read_late_events",
+    "read_products",
     "read_shop_events",
     "read_table",
     "write_csv_coalesced",

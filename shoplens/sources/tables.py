@@ -3,7 +3,7 @@
 A data folder holds one Parquet table per name: ``shop_events`` (the raw
 monthly export), ``late_events`` (a later delivery of the same export),
 ``event_export`` (staged events read back from a text export, all strings) and
-``job_runs`` (the audit log of analytics job runs).
+``job_runs`` (the audit log of analytics job runs), and the ``products`` catalogue.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ def read_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_export", TEXT_SCHEMA)
 
 
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalogue: one row per product with name, list price and category path."""
+    return read_table(spark, data_dir, "products")
+
+
 def read_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of analytics job runs."""
     return read_table(spark, data_dir, "job_runs")

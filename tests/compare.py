@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["shop_events", "late_events", "event_export", "job_runs"]
+TABLES = ["shop_events", "late_events", "event_export", "job_runs", "products"]
 
 
 def data_root() -> str:
