@@ -8,10 +8,11 @@ first dealt out by content, and only those that can repeat are sorted.
 * Each string's anchor is the smallest hash among its short substrings. Equal
   strings have equal anchors, and neighbouring strings mostly share theirs.
 * Text is cut where the anchor changes. Pieces whose anchor no other text has are
-  left out. If all texts have the same piece with an anchor, the oldest keeps it
-  and the others lose it.
-* Only pieces that differ although they share an anchor, as at the ends of a
-  repeated passage, are moved. They meet in one task, each distinct piece once.
+  left out. A text whose pieces with an anchor equal those of the oldest text
+  that has it loses them.
+* Only pieces that differ from the oldest text's although they share an anchor,
+  as at the ends of a repeated passage, are moved, and with them the oldest
+  text's. They meet in one task, each distinct piece once.
 * There the suffixes are sorted by the difference cover modulo 3: triples at two
   of three positions are sorted and named, the string of names is sorted by the
   same method, the remaining suffixes are merged in, and neighbours in the
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.columns import whole_text
@@ -39,12 +40,16 @@ BUSY_TEXTS = 20_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def _ranks(*columns: np.ndarray) -> np.ndarray:
-    """Rank, from 1, of each row among the distinct rows of the columns."""
-    ranks = columns[0]
+def _keys(*columns: np.ndarray) -> np.ndarray:
+    """One number per row; the numbers sort as the rows do."""
+    keys, size = columns[0].astype(np.int64), int(columns[0].max(initial=0)) + 1
     for column in columns[1:]:
-        ranks = np.unique(ranks.astype(np.int64) * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1]
-    return ranks + 1
+        width = int(column.max(initial=0)) + 1
+        if size * width >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+            size = int(keys.max(initial=0)) + 1
+        keys, size = keys * width + column, size * width
+    return keys
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -56,7 +61,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     # With n = 1 modulo 3, an empty suffix closes the names of the first kind.
     first, second, rest = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3), np.arange(0, n, 3)
     sample = np.concatenate([first, second])
-    names = _ranks(padded[sample], padded[sample + 1], padded[sample + 2])
+    names = np.unique(_keys(padded[sample], padded[sample + 1], padded[sample + 2]), return_inverse=True)[1] + 1
     if names.max() < len(names):
         order = suffix_array(names)
     else:
@@ -65,11 +70,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     rank[sample[order]] = np.arange(1, len(order) + 1)
     sample = sample[order]
     sample = sample[sample < n]
-    rest = rest[np.lexsort((rank[rest + 1], padded[rest]))]
+    rest = rest[np.argsort(_keys(padded[rest], rank[rest + 1]))]
 
     # A remaining suffix comes after the sampled ones that are smaller; each kind has its own comparable key.
     def before(starts: np.ndarray, *keys) -> np.ndarray:
-        both = _ranks(*(np.concatenate([key(starts), key(rest)]) for key in keys))
+        both = _keys(*(np.concatenate([key(starts), key(rest)]) for key in keys))
         return np.searchsorted(both[: len(starts)], both[len(starts) :])
 
     ahead = before(sample[sample % 3 == 1], lambda i: padded[i], lambda i: rank[i + 1])
@@ -122,7 +127,7 @@ def _piece_hashes(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np
 
 
 def _list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchor and hash of each text's distinct pieces."""
+    """Each text's distinct anchors, each with one hash of all the text's pieces that have it."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1_000):
             part, found = batch.slice(at, 1_000), [np.empty((2, 0), np.uint64)]
@@ -131,9 +136,11 @@ def _list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(data) >= LENGTH:
                     anchors = string_anchors(data)
                     firsts, lasts = _runs(anchors)
-                    pieces = np.array([anchors[firsts], _piece_hashes(data, firsts, lasts)])
-                    distinct = np.unique(pieces[0] * MULTIPLIERS[1] ^ pieces[1], return_index=True)[1]
-                    found.append(pieces[:, distinct])
+                    order = np.argsort(anchors[firsts])
+                    sorted_anchors = anchors[firsts][order]
+                    starts = np.flatnonzero(np.concatenate([[True], sorted_anchors[1:] != sorted_anchors[:-1]]))
+                    hashes = np.add.reduceat(_piece_hashes(data, firsts, lasts)[order], starts)
+                    found.append(np.array([sorted_anchors[starts], hashes]))
                 else:
                     found.append(found[0])
             ids = np.repeat(part.column("id").to_numpy(), [f.shape[1] for f in found[1:]])
@@ -267,23 +274,27 @@ def repeated_passages(
     copies = hashes.join(firsts, ["a", "b"]).where("id > first").select("id")
     texts = units.join(copies, "id", "left_anti")
 
-    # With no nulls to rule out later, both uses of this table share one shuffle.
-    listed = texts.mapInArrow(_list_pieces, "anchor long, hash long, id long").dropna().repartition("anchor")
-    met = listed.groupBy("anchor").agg(
-        F.min("id").alias("oldest"),
-        F.max("id").alias("newest"),
-        F.min("hash").alias("least"),
-        F.max("hash").alias("most"),
-        F.count("*").alias("n"),
+    # A window reads the listing once, where a join with its own aggregate would make it twice. It holds one
+    # short row per text for an anchor, and spills.
+    listed = texts.mapInArrow(_list_pieces, "anchor long, hash long, id long")
+    having = Window.partitionBy("anchor")
+    met = listed.select(
+        "id",
+        "anchor",
+        (F.col("id") > F.min("id").over(having)).alias("later"),
+        (F.col("hash") == F.min_by("hash", "id").over(having)).alias("same"),
+        (F.min("hash").over(having) != F.max("hash").over(having)).alias("varied"),
+        (F.count("*").over(having) > busy_texts).alias("busy"),
     )
-    anchor, same, busy = F.col("anchor"), (F.col("hash") == F.col("least")) & (F.col("hash") == F.col("most")), F.col("n") > busy_texts
-    shared = listed.join(met.where("oldest < newest"), "anchor").where(~same | (F.col("id") > F.col("oldest"))).groupBy("id").agg(
-        F.collect_set(F.when(same, anchor)).alias("repeated"),
-        F.collect_set(F.when(~same, anchor)).alias("differing"),
-        F.collect_set(F.when(~same & busy, anchor)).alias("busy"),
+    anchor, repeated = F.col("anchor"), F.col("later") & F.col("same")
+    shared = met.where(F.col("varied") | F.col("later")).groupBy("id").agg(
+        F.collect_set(F.when(repeated, anchor)).alias("repeated"),
+        F.collect_set(F.when(~repeated, anchor)).alias("differing"),
+        F.collect_set(F.when(~repeated & F.col("busy"), anchor)).alias("busy"),
     )
     marked = texts.join(shared, "id", "left")
-    pieces = marked.select("id", "text", "differing", "busy").mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
+    # Both passes over the texts read all columns, so that Spark makes the marks once.
+    pieces = marked.mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
 
     distinct = pieces.groupBy("piece_id").agg(
         F.min("id").alias("oldest"), F.any_value("anchor").alias("anchor"), F.any_value("piece").alias("piece")
@@ -297,6 +308,6 @@ def repeated_passages(
     )
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     spans = gone.groupBy("id").agg(F.collect_list(span).alias("spans"))
-    return marked.select("id", "text", "repeated").join(spans, "id", "left").mapInArrow(
+    return marked.join(spans, "id", "left").mapInArrow(
         _remove, "id long, removed array<struct<from:int,to:int>>, kept binary"
     )
