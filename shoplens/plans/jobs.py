@@ -485,6 +485,31 @@ def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.purchase_journeys(clean_events_once(spark, data_dir, *columns))
 
 
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import recommendations
+
+    return recommendations.related_products(clean_events_once(spark, data_dir, "userSession", "productId"))
+
+
+def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import recommendations
+
+    return recommendations.user_recommendations(clean_events_once(spark, data_dir, "userId", "userSession", "productId"))
+
+
+def predict_cart_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the predictions and, beside them, their error against a constant guess; return the predictions."""
+    from shoplens.plans import recommendations
+    from shoplens.storage import run_dir
+
+    events = clean_events_once(spark, data_dir, "userSession", "eventTime", "eventType", "productId", "price")
+    path = run_dir(spark, "predict_cart_purchase")
+    recommendations.predict_cart_purchase(events).write.parquet(f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    recommendations.purchase_prediction_error(events, predictions).write.parquet(f"{path}/error")
+    return predictions
+
+
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean events enriched from the product catalogue as a table and return it."""
     from shoplens.plans import catalogue

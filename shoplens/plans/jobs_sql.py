@@ -520,6 +520,26 @@ FROM b LEFT JOIN clean v
   ON v.userId = b.userId AND v.productId = b.productId AND v.eventType = 'view' AND v.eventTime <= first_purchase
 GROUP BY b.userId, b.productId, first_purchase"""
 
+_RELATED = f"""{_CLEAN},
+s AS (SELECT DISTINCT userSession, productId FROM clean WHERE userSession IS NOT NULL),
+n AS (SELECT productId, count(*) AS sessions FROM s GROUP BY 1),
+p AS (SELECT a.productId, b.productId AS relatedProductId, count(*) AS shared_sessions
+      FROM s a JOIN s b ON a.userSession = b.userSession AND a.productId <> b.productId GROUP BY 1, 2),
+q AS (SELECT p.*, shared_sessions / (n.sessions + m.sessions - shared_sessions) AS similarity
+      FROM p JOIN n ON n.productId = p.productId JOIN n m ON m.productId = relatedProductId),
+related AS (SELECT productId, CAST(row_number() OVER (PARTITION BY productId ORDER BY similarity DESC, relatedProductId) AS INTEGER) AS rank,
+              relatedProductId, shared_sessions, similarity FROM q QUALIFY rank <= 10)"""
+
+RELATED_PRODUCTS_SQL = f"{_RELATED} SELECT * FROM related"
+
+USER_RECOMMENDATIONS_SQL = f"""{_RELATED},
+own AS (SELECT DISTINCT userId, productId FROM clean),
+c AS (SELECT userId, relatedProductId AS productId, similarity AS score, own.productId AS becauseOf
+      FROM own JOIN related USING (productId)
+      QUALIFY row_number() OVER (PARTITION BY userId, relatedProductId ORDER BY similarity DESC, own.productId) = 1)
+SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY score DESC, productId) AS INTEGER) AS rank, productId, score, becauseOf
+FROM c ANTI JOIN own USING (userId, productId) QUALIFY rank <= 10"""
+
 # Clean events whose missing brands and category codes are still null.
 _UNFILLED = f"""SELECT * FROM (
   SELECT * REPLACE (coalesce(price, CAST(0 AS FLOAT)) AS price, coalesce(userId, 0) AS userId)
