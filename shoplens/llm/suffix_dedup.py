@@ -35,6 +35,8 @@ LENGTH = 50
 ANCHOR_BYTES = 16
 #: Bytes whose suffixes are sorted together; all pieces with one anchor always are.
 CHUNK_BYTES = 1_000_000
+#: Pieces among which copies are combined before they move.
+COMBINED_PIECES = 100_000
 #: Where more texts than this have an anchor, each of its strings is dealt out by its own hash.
 BUSY_TEXTS = 20_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
@@ -178,6 +180,24 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
+def _cut_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pieces with their ``oldest`` text; copies in texts that lie together are combined before they move."""
+
+    def combined(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(held).group_by(["anchor", "piece"]).aggregate([("id", "min")])
+        return iter(found.select(["anchor", "piece", "id_min"]).rename_columns(["anchor", "piece", "oldest"]).to_batches())
+
+    held, size = [], 0
+    for batch in _cut(batches):
+        held.append(batch)
+        size += batch.num_rows
+        if size >= COMBINED_PIECES:
+            yield from combined(held)
+            held, size = [], 0
+    if held:
+        yield from combined(held)
+
+
 def _spans(marked: np.ndarray) -> np.ndarray:
     """Start and end of each run of true values."""
     return np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8))).reshape(-1, 2)
@@ -205,7 +225,10 @@ def _older_strings(pieces: list[bytes], firsts: np.ndarray) -> Iterator[list[dic
 
 
 def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorts the suffixes of a partition's pieces, which arrive by anchor, in chunks that keep anchors whole."""
+    """Sorts the suffixes of a partition's pieces in chunks that keep anchors whole.
+
+    The rows arrive by anchor, piece and age, so that the first of equal pieces is the oldest.
+    """
     span = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
 
     def judged(rows: list[tuple]) -> pa.RecordBatch:
@@ -217,6 +240,8 @@ def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("piece_id", "anchor", "piece", "oldest"))):
+            if held and row[:2] == held[-1][:2]:
+                continue
             if size > CHUNK_BYTES and row[1] != held[-1][1]:
                 yield judged(held)
                 held, size = [], 0
@@ -293,13 +318,11 @@ def repeated_passages(
         F.collect_set(F.when(~repeated & F.col("busy"), anchor)).alias("busy"),
     )
     marked = texts.join(shared, "id", "left")
-    # Both passes over the texts read all columns, so that Spark makes the marks once.
+    # All passes over the texts read all columns, so that Spark makes the marks once.
     pieces = marked.mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
 
-    distinct = pieces.groupBy("piece_id").agg(
-        F.min("id").alias("oldest"), F.any_value("anchor").alias("anchor"), F.any_value("piece").alias("piece")
-    )
-    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    distinct = marked.mapInArrow(_cut_once, "anchor long, piece binary, oldest long").withColumn("piece_id", F.xxhash64("piece"))
+    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor", "piece_id", "oldest")
     judged = by_anchor.mapInArrow(_judge, "piece_id long, oldest long, parts array<struct<from:int,to:int>>")
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("size").alias("to")))
     places = pieces.select("piece_id", "id", "start", F.octet_length("piece").alias("size"))
