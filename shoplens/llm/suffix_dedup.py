@@ -181,11 +181,12 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same pieces with their ``oldest`` text; copies in texts that lie together are combined before they move."""
+    """The same pieces with their ``oldest`` and ``newest`` text; copies in texts that lie together are combined before they move."""
 
     def combined(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(held).group_by(["anchor", "piece"]).aggregate([("id", "min")])
-        return iter(found.select(["anchor", "piece", "id_min"]).rename_columns(["anchor", "piece", "oldest"]).to_batches())
+        found = pa.Table.from_batches(held).group_by(["anchor", "piece"]).aggregate([("id", "min"), ("id", "max")])
+        columns = found.select(["anchor", "piece", "id_min", "id_max"])
+        return iter(columns.rename_columns(["anchor", "piece", "oldest", "newest"]).to_batches())
 
     held, size = [], 0
     for batch in _cut(batches):
@@ -228,19 +229,22 @@ def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorts the suffixes of a partition's pieces in chunks that keep anchors whole.
 
     The rows arrive by anchor, piece and age, so that the first of equal pieces is the oldest.
+    Pieces from which no text loses anything give no row.
     """
     span = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
 
     def judged(rows: list[tuple]) -> pa.RecordBatch:
-        ids, _, pieces, firsts = zip(*rows)
-        parts = list(_older_strings(list(pieces), np.array(firsts)))
-        columns = [pa.array(ids), pa.array(firsts), pa.array(parts, span)]
+        _, _, pieces, firsts, _ = zip(*rows)
+        judgements = zip(rows, _older_strings(list(pieces), np.array(firsts)))
+        losing = [(piece_id, oldest, parts) for (piece_id, _, _, oldest, newest), parts in judgements if parts or newest > oldest]
+        columns = [pa.array([row[i] for row in losing], kind) for i, kind in enumerate([pa.int64(), pa.int64(), span])]
         return pa.RecordBatch.from_arrays(columns, names=["piece_id", "oldest", "parts"])
 
     held, size = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("piece_id", "anchor", "piece", "oldest"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("piece_id", "anchor", "piece", "oldest", "newest"))):
             if held and row[:2] == held[-1][:2]:
+                held[-1] = (*held[-1][:4], max(held[-1][4], row[4]))
                 continue
             if size > CHUNK_BYTES and row[1] != held[-1][1]:
                 yield judged(held)
@@ -321,7 +325,7 @@ def repeated_passages(
     # All passes over the texts read all columns, so that Spark makes the marks once.
     pieces = marked.mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
 
-    distinct = marked.mapInArrow(_cut_once, "anchor long, piece binary, oldest long").withColumn("piece_id", F.xxhash64("piece"))
+    distinct = marked.mapInArrow(_cut_once, "anchor long, piece binary, oldest long, newest long").withColumn("piece_id", F.xxhash64("piece"))
     by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor", "piece_id", "oldest")
     judged = by_anchor.mapInArrow(_judge, "piece_id long, oldest long, parts array<struct<from:int,to:int>>")
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("size").alias("to")))
