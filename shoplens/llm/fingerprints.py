@@ -4,6 +4,10 @@ A sketch keeps every shingle hash that lies below a fixed fraction of the hash
 range. Its size follows the document's, so the share of a short document found
 inside a long one can be estimated from the two sketches alone, and the sketch
 of several documents together is the union of theirs.
+
+A text of n shingles has none below the threshold with a chance of
+(1 - fraction)^n. Its likeness to a longer text that contains it is then 0, so
+the fraction is large enough to make this rare from a dozen words on.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.columns import whole_text
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+KEPT_FRACTION = 1 / 2
 WHITE_SPACE = " \t\n\r\f\v"
 
 
