@@ -23,7 +23,10 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Line breaks, slashes and other characters as strings in JSON, settings and source code write them, also escaped twice.
+ESCAPE = r"\\+(?:[nrt/]|u00[0-7][0-9A-Fa-f])"
+ESCAPED = re.compile(ESCAPE)
+ARMOURED = re.compile(rf"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]*(?:{ESCAPE}[A-Za-z0-9+/=\s]*)*)-----END \1-----")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 #: Kinds of findings, in the order in which those that start together are listed.
@@ -104,6 +107,12 @@ def _key_kind(encoded: str) -> str | None:
     return None
 
 
+def _unescaped(match: re.Match) -> str:
+    """The character that an escape stands for; nothing for white space."""
+    sign = match[0].lstrip("\\")
+    return chr(int(sign[1:], 16)) if sign[0] == "u" else sign.strip("nrt")
+
+
 def _findings(text: str) -> Iterator[tuple[str, int, int]]:
     lower = text.lower()
     if any(word in lower for word in ASSIGN_WORDS):
@@ -113,7 +122,7 @@ def _findings(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
     if "-----BEGIN " in text:
         for m in ARMOURED.finditer(text):
-            if kind := _key_kind("".join(m[2].split())):
+            if kind := _key_kind("".join(ESCAPED.sub(_unescaped, m[2]).split())):
                 yield kind, *m.span()
     for m in ENCODED.finditer(text):
         if kind := _key_kind(m[0]):
