@@ -28,12 +28,15 @@ def _shared(rows: DataFrame, bucket: Column) -> DataFrame:
     return rows.select(bucket.alias("bucket")).groupBy("bucket").count().where("count > 1").select("bucket")
 
 
-def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def copy_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_digest: bool = False
+) -> DataFrame:
     """Per row: id, ``keep_id`` (largest id with the same text), ``group_size`` and ``kept``.
 
     Texts are equal when identical; missing ones count as empty. Rows are known
     by their id: those repeating an id and its text stay or go together, and a
     row without an id always stays (``keep_id`` is null where no copy has one).
+    ``with_digest`` adds ``text_sha256``, for which every text is hashed in full.
     An empty table gives an empty result. Other columns are not read.
     """
     shared_dir(docs.sparkSession)
@@ -46,10 +49,11 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     # Only texts whose length and prefix met another's are hashed in full.
     full = F.when(F.col("shared"), F.sha2("text", 256)).otherwise(F.concat(F.lit("alone "), F.xxhash64(length, prefix)))
+    digest = {"text_sha256": F.sha2("text", 256)} if with_digest else {}
     keyed = (
         texts.withColumn("bucket", _bucket(length, prefix))
         .join(F.broadcast(same_prefix), "bucket", "left")
-        .select("id", F.struct(length.alias("length"), full.alias("hash")).alias("content"))
+        .select("id", F.struct(length.alias("length"), full.alias("hash")).alias("content"), *[c.alias(n) for n, c in digest.items()])
         .checkpoint()
     )
     groups = keyed.groupBy("content").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -58,6 +62,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "keep_id",
         "group_size",
         (F.col("id").isNull() | (F.col("id") == F.col("keep_id"))).alias("kept"),
+        *digest,
     )
 
 

@@ -33,9 +33,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents with the same text stays."""
-    docs = read_table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", _sha256(whole_text("text")).alias("text_sha256"))
-    return exact_dedup.copy_groups(docs).join(digests, "doc_id")
+    return exact_dedup.copy_groups(read_table(spark, data_dir, "documents"), with_digest=True)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +55,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     text = whole_text("text").cast("binary")
     known = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
     # A document without a row copies an earlier one and repeats all of it, unless it is too short to repeat anything.
-    all_gone = F.col("n_bytes") >= suffix_dedup.LENGTH
+    # Documents without an id are not compared and stay as they are.
+    all_gone = F.col("doc_id").isNotNull() & (F.col("n_bytes") >= suffix_dedup.LENGTH)
     nothing = F.sha2(F.lit("").cast("binary"), 256)
     return known.join(passages, "doc_id", "left").select(
         "doc_id",
