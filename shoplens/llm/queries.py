@@ -7,11 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact_dedup, line_dedup, mixing, piece_codec, quality, secret_scan, simhash_dedup, suffix_dedup, token_counts
+from shoplens.llm import exact_dedup, filter_audit, line_dedup, mixing, packing, piece_codec, quality, secret_scan, simhash_dedup, suffix_dedup, token_counts
 from shoplens.llm.columns import whole_text
 from shoplens.sources.tables import read_table
 
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
 
 
 def model_file() -> str:
@@ -111,3 +111,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(places(by_pattern)).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with their place in a training sequence, and the checksum of their token ids."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), ranks).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from each language, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
