@@ -29,9 +29,17 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_to_null(c: Column | str) -> Column:
-    """Trim surrounding white space; an empty result becomes null."""
-    trimmed = F.btrim(_col(c), F.lit(WHITE_SPACE))
-    return F.when(trimmed != "", trimmed)
+    """Trim surrounding white space; an empty result becomes null.
+
+    Most values have none at either end, which is far cheaper to see than to
+    trim a set of characters: white space sorts before every visible character.
+    """
+    text = _col(c)
+    spaced = text < "!"
+    for character in WHITE_SPACE:
+        spaced = spaced | text.endswith(character)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(~spaced, text).when(trimmed != "", trimmed)
 
 
 def is_missing(c: Column | str, data_type: T.DataType) -> Column:
@@ -49,7 +57,12 @@ def parse_timestamp(c: Column | str) -> Column:
     ``2021-10-06T15:15:24.000Z``; an impossible date such as day 32 is null, and
     so is a part of a time, such as ``12:30`` or ``2021``.
     """
-    return F.when(_col(c).cast("string").rlike(FULL_TIME), _col(c).try_cast(T.TimestampType()))
+    text = _col(c).cast("string")
+    # The export's own form is told by its length and separators, as bytes; everything else by the pattern.
+    data, usual = text.cast("binary"), (F.octet_length(text) == 23) & text.endswith(" UTC")
+    for place, mark in [(5, b"-"), (8, b"-"), (11, b" "), (14, b":"), (17, b":")]:
+        usual = usual & (F.substring(data, place, 1) == F.lit(mark))
+    return F.when(usual | text.rlike(FULL_TIME), _col(c).try_cast(T.TimestampType()))
 
 
 def to_number(c: Column | str, data_type: T.DataType) -> Column:
