@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import main_category
-from shoplens.operators.joins import join_bounded
+from shoplens.operators.joins import join_bounded, join_spread
 from shoplens.operators.rankings import top_categories, top_n
 from shoplens.storage import shared_dir
 
@@ -137,14 +137,15 @@ def approx_category_quartiles(df: DataFrame, n: int = 5, accuracy: int = 10000)
 def price_outliers(df: DataFrame, k: float = 1.5) -> DataFrame:
     """Events priced strictly outside their main category's fences, with the fences.
 
-    Fences are computed for every main category; the fence table has one row
-    per category and is broadcast after a size check.
+    Fences are computed for every main category. Their table has one row per
+    category; where Spark does not broadcast it, each category's events are
+    spread over several tasks.
     """
     fences = _with_fences(_weighted_quartiles(price_weights(df)), k).select(
         "main_category", "lower_fence", "upper_fence"
     )
     events = df.withColumn("main_category", main_category("categoryCode"))
-    joined = events.join(fences, "main_category")
+    joined = join_spread(events, fences, "main_category")
     price = F.col("price").cast("double")
     return joined.where((price < F.col("lower_fence")) | (price > F.col("upper_fence"))).select(
         *df.columns, "main_category", "lower_fence", "upper_fence"

@@ -3,26 +3,26 @@ gradient-boosted tree model, predictions and its accuracy report.
 
 * Features: price, brand code, category-code code and UTC hour of staged events.
 * Codes: each text column's distinct values sorted by code point, numbered
-  from 0; null gets the next code. Codes are fitted on all rows before the split.
+  from 0; null gets the next code. Codes are fitted on all rows before the split
+  and kept as a table, which is joined to the events.
 * Split: a row is a test row when the first eight hex digits of
   md5('<seed>|userId|productId|epoch seconds'), as an unsigned number, modulo
   100 are below the test percentage. It depends only on the row's values, so
   it does not change with partitioning, and equal rows land on the same side.
-* Model: one-vs-rest gradient-boosted trees (MLlib), i.e. one boosted tree
-  ensemble per event type, trained on the training rows only.
+* Model: boosted trees with one tree per round for all event types
+  (``shoplens.plans.boosting``), trained on the training rows only.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from shoplens.functions import as_percent, event_hour
+from shoplens.operators.joins import join_spread
+from shoplens.plans import boosting
+from shoplens.plans.audit import with_row_index
+from shoplens.storage import run_dir, shared_dir
 
 ENCODED = {"eventType": "label", "brand": "brand_idx", "categoryCode": "category_idx"}
 FEATURES = ["price", "brand_idx", "category_idx", "hour"]
@@ -43,24 +43,31 @@ def event_features(staged: DataFrame, keep: list[str] | None = None) -> DataFram
     )
 
 
-def fit_codes(features: DataFrame):
-    """Fit the three code books on all rows (sorted by code point; null and unseen get k)."""
-    inputs = list(ENCODED)
-    outputs = [f"_{ENCODED[c]}" for c in inputs]
-    indexer = StringIndexer(
-        inputCols=inputs, outputCols=outputs, stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    return indexer.fit(features)
-
+def fit_codes(features: DataFrame) -> DataFrame:
+    """The code table: ``column``, ``value`` and ``code`` of every distinct non-null value, sorted by code point.
 
-def label_encode(features: DataFrame, codes=None) -> DataFrame:
-    """Add ``label``, ``brand_idx`` and ``category_idx`` integer codes."""
-    codes = codes or fit_codes(features)
-    encoded = codes.transform(features)
-    return encoded.select(
-        *features.columns,
-        *[F.col(f"_{ENCODED[c]}").cast("int").alias(ENCODED[c]) for c in ENCODED],
-    )
+    It is written to the shared folder, so that Spark knows its size when it joins it.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ENCODED])
+    values = features.select(F.inline(pairs)).where("value is not null").distinct()
+    numbered = with_row_index(values, ["column", "value"])
+    first = numbered.groupBy("column").agg(F.min("row_index").alias("first"))  # one row per encoded column
+    codes = numbered.join(F.broadcast(first), "column").select("column", "value", (F.col("row_index") - F.col("first")).cast("int").alias("code"))
+    path = run_dir(features.sparkSession, "codes")
+    codes.write.parquet(path)
+    return features.sparkSession.read.schema("column string, value string, code int").parquet(path)
+
+
+def label_encode(features: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Add ``label``, ``brand_idx`` and ``category_idx`` integer codes; null gets the code after the last."""
+    codes = fit_codes(features) if codes is None else codes
+    encoded = features
+    for column, name in ENCODED.items():
+        own = codes.where(F.col("column") == column)
+        named = own.select(F.col("value").alias(column), F.col("code").alias(name))
+        unknown = own.agg(F.count("*").cast("int")).scalar()
+        encoded = join_spread(encoded, named, column, "left").withColumn(name, F.coalesce(name, unknown))
+    return encoded.select(*features.columns, *ENCODED.values())
 
 
 def feature_array():
@@ -97,58 +104,35 @@ def split_train_test(events: DataFrame, seed: int = 42, test_pct: int = 30) -> D
     return events.withColumn("is_test", split_key(seed) < F.lit(test_pct))
 
 
-def _model_input(staged: DataFrame, seed: int = 42):
-    """Staged rows with split flag, codes and features; returns (rows, codes)."""
-    with_split = split_train_test(staged, seed).withColumn("_time", F.col("eventTime"))
-    features = event_features(with_split, keep=["is_test", "userId", "productId", "_time"])
-    codes = fit_codes(features)
-    encoded = label_encode(features, codes)
-    rows = encoded.select(
-        "userId",
-        "productId",
-        F.col("_time").alias("eventTime"),
-        "eventType",
-        "is_test",
-        "label",
-        array_to_vector(feature_array()).alias("features"),
-    )
-    return rows, codes
+def _model_input(staged: DataFrame, seed: int) -> DataFrame:
+    """Staged rows with split flag and coded features, worked out once in the shared folder."""
+    shared_dir(staged.sparkSession)
+    with_split = split_train_test(staged, seed)
+    features = event_features(with_split, keep=["is_test", "userId", "productId", "eventTime"])
+    return label_encode(features).drop("brand", "categoryCode").checkpoint()
 
 
-def train_classifier(train: DataFrame, max_iter: int = 10, max_depth: int = 5, seed: int = 42,
-                     parallelism: int = 4) -> PipelineModel:
-    """Fit one-vs-rest gradient-boosted trees on (features, label) rows."""
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                        seed=seed, maxBins=64)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=parallelism)
-    return Pipeline(stages=[ovr]).fit(train)
+def _fit(rows: DataFrame, rounds: int) -> boosting.BoostedTrees | None:
+    return boosting.fit(rows.where("not is_test"), FEATURES, "eventType", rounds)
 
 
-def _labels(codes) -> list[str]:
-    return list(codes.labelsArray[0])
+def likeliest(model: boosting.BoostedTrees, rows: DataFrame, name: str = "prediction") -> DataFrame:
+    """The rows with the class of the highest chance; of equal chances the first in text order."""
+    place = F.array_position("_chances", F.array_max("_chances")).cast("int")
+    scored = model.chances(rows, "_chances")
+    return scored.withColumn(name, F.get(F.array(*map(F.lit, model.classes)), place - 1)).drop("_chances")
 
 
-def predict_event_type(staged: DataFrame, seed: int = 42, max_iter: int = 10) -> DataFrame:
+def predict_event_type(staged: DataFrame, seed: int = 42, rounds: int = 8) -> DataFrame:
     """Predicted event type of each test row, beside its true type.
 
-    Codes are fitted on all rows; the model sees only training rows with a known type.
+    Codes are fitted on all rows; the model sees only training rows with a known
+    type. Without any of those the prediction is null.
     """
-    rows, codes = _model_input(staged, seed)
-    labels = _labels(codes)
-    train = rows.where(~F.col("is_test") & (F.col("label") < len(labels))).select("features", "label")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    model = train_classifier(train, max_iter=max_iter, seed=seed)
-    train.unpersist()
-    test = rows.where(F.col("is_test"))
-    scored = model.transform(test)
-    names = F.array(*[F.lit(x) for x in labels])
-    return scored.select(
-        "userId",
-        "productId",
-        "eventTime",
-        "eventType",
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("prediction"),
-    )
+    rows = _model_input(staged, seed)
+    model, test = _fit(rows, rounds), rows.where("is_test")
+    scored = likeliest(model, test) if model else test.withColumn("prediction", F.lit(None).cast("string"))
+    return scored.select("userId", "productId", "eventTime", "eventType", "prediction")
 
 
 def classification_accuracy(predictions: DataFrame) -> DataFrame:
@@ -187,32 +171,20 @@ def majority_class_share(staged: DataFrame, seed: int = 42, test_pct: int = 30)
     )
 
 
-def event_classifier_job(staged: DataFrame, seed: int = 42, max_iter: int = 10) -> DataFrame:
+def event_classifier_job(staged: DataFrame, seed: int = 42, rounds: int = 8) -> DataFrame:
     """The whole training job: features, codes, split, model, predictions and accuracy report."""
-    return classification_accuracy(predict_event_type(staged, seed, max_iter))
-
-
-def train_event_classifier(staged: DataFrame, seed: int = 42, max_iter: int = 10) -> DataFrame:
-    """Fit the model on the training rows and describe it: one row per event type
-    with its code, training rows, number of trees and feature importances."""
-    rows, codes = _model_input(staged, seed)
-    labels = _labels(codes)
-    train = rows.where(~F.col("is_test") & (F.col("label") < len(labels))).select("features", "label")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    model = train_classifier(train, max_iter=max_iter, seed=seed)
-    ovr = model.stages[0]
-    described = []
-    for code, binary in enumerate(ovr.models):
-        importances = [float(x) for x in binary.featureImportances.toArray()]
-        described.append((labels[code] if code < len(labels) else None, code, binary.getNumTrees,
-                          dict(zip(FEATURES, importances))))
-    spark = staged.sparkSession
-    # One row per event type, taken before the training rows are released.
-    counts = spark.createDataFrame(train.groupBy("label").agg(F.count(F.lit(1)).alias("train_rows")).collect(), "label double, train_rows long")
-    train.unpersist()
-    info = spark.createDataFrame(
-        described, "event_type string, label int, trees int, importance map<string,double>"
-    )
-    return info.join(counts.withColumn("label", F.col("label").cast("int")), "label", "left").select(
-        "event_type", "label", F.coalesce("train_rows", F.lit(0)).alias("train_rows"), "trees", "importance"
+    return classification_accuracy(predict_event_type(staged, seed, rounds))
+
+
+def train_event_classifier(staged: DataFrame, seed: int = 42, rounds: int = 8) -> DataFrame:
+    """Fit the model on the training rows and describe it: one row per event type that it knows,
+    with its code, training rows, the model's number of trees and each feature's share of what its splits gained."""
+    rows = _model_input(staged, seed)
+    model = _fit(rows, rounds)
+    known = rows.where("not is_test").groupBy(F.col("eventType").alias("event_type"), "label").agg(F.count("*").alias("train_rows"))
+    if model is None:
+        return known.where("false").select("*", F.lit(0).alias("trees"), F.create_map().cast("map<string,double>").alias("importance"))
+    importance = F.create_map(*[F.lit(x) for pair in model.importance().items() for x in pair])
+    return known.where(F.col("event_type").isin(model.classes)).select(
+        "*", F.lit(len(model.trees)).alias("trees"), importance.alias("importance")
     )

@@ -1,11 +1,10 @@
 """The stored clean event table: build it, merge late deliveries into it, export it.
 
 Layout: Parquet, partitioned by the UTC day of the event (``event_date``), with
-two lineage flags per row, ``brand_imputed`` and ``category_imputed``. Rows
-carry no key, so a row's identity is its staged (pre-fill) value in all nine
-columns. Price and user of a clean row were never imputed (imputed values are
-rejected by the validity test), so the flags are all that is needed to recover
-the staged values from a stored row.
+a lineage flag per filled column, such as ``brand_imputed``. Rows carry no key,
+so a row's identity is its staged (pre-fill) value in all nine columns, which
+the flags recover from a stored row. The fill values that a table was written
+with are noted beside its data, and every merge into it fills with them.
 
 A merge stages the new rows, removes repeats among them, fills and filters
 them, and appends only those whose staged identity is not already stored. Only
@@ -17,6 +16,9 @@ retried or replayed merge safe.
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,31 +34,29 @@ from shoplens.operators.cleaning import (
     stage_events,
     valid_event_condition_on,
 )
-from shoplens.schema import CLEAN_SCHEMA, EVENT_COLUMNS
+from shoplens.schema import CLEAN_SCHEMA, EVENT_COLUMNS, FILL_DEFAULTS
 from shoplens.storage import shared_dir
 
 PARTITION_COLUMN = "event_date"
-LINEAGE_COLUMNS = ["brand_imputed", "category_imputed"]
+#: Flags that tell whether a row's value in a column was filled.
+LINEAGE = {"brand_imputed": "brand", "category_imputed": "categoryCode", "price_imputed": "price", "user_imputed": "userId"}
+#: Folder in the table's own that notes its fill values; Spark skips it when it reads the table.
+FILLS = "_fills"
 STORED_SCHEMA = T.StructType(
     list(CLEAN_SCHEMA.fields)
-    + [T.StructField(c, T.BooleanType(), True) for c in LINEAGE_COLUMNS]
+    + [T.StructField(c, T.BooleanType(), True) for c in LINEAGE]
     + [T.StructField(PARTITION_COLUMN, T.DateType(), True)]
 )
 
 
 def clean_for_storage(staged_distinct: DataFrame, defaults: dict | None = None) -> DataFrame:
     """Distinct staged rows to clean rows, filled with ``defaults``, with lineage flags and the day partition."""
-    flagged = staged_distinct.withColumns(
-        {
-            "brand_imputed": F.col("brand").isNull(),
-            "category_imputed": F.col("categoryCode").isNull(),
-        }
-    )
+    flagged = staged_distinct.withColumns({flag: F.col(c).isNull() for flag, c in LINEAGE.items()})
     return (
         flagged.transform(fill_defaults, defaults)
         .transform(filter_valid_events)
         .withColumn(PARTITION_COLUMN, event_day("eventTime"))
-        .select(*EVENT_COLUMNS, *LINEAGE_COLUMNS, PARTITION_COLUMN)
+        .select(*EVENT_COLUMNS, *LINEAGE, PARTITION_COLUMN)
     )
 
 
@@ -128,6 +128,14 @@ def write_clean_table(raw: DataFrame, path: str, files_per_day: int | None = Non
     """
     rows = clean_for_storage(_clustered(stage_events(raw), files_per_day, rows_per_file), defaults)
     _write(rows, path, "overwrite")
+    noted = raw.sparkSession.createDataFrame([(json.dumps(FILL_DEFAULTS if defaults is None else defaults),)], "fills string")
+    noted.write.mode("overwrite").text(os.path.join(path, FILLS))
+
+
+def table_fills(spark: SparkSession, path: str) -> dict:
+    """The fill values that the table at ``path`` was written with; the job's own if it notes none."""
+    noted = os.path.join(path, FILLS)
+    return json.loads(spark.read.text(noted).first()[0]) if _exists(spark, noted) else FILL_DEFAULTS
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -153,12 +161,7 @@ def read_clean_table(spark: SparkSession, path: str, start=None, end=None) -> Da
 
 def _staged_identity(stored: DataFrame) -> DataFrame:
     """Recover the staged (pre-fill) values of stored rows."""
-    return stored.withColumns(
-        {
-            "brand": F.when(~F.col("brand_imputed"), F.col("brand")),
-            "categoryCode": F.when(~F.col("category_imputed"), F.col("categoryCode")),
-        }
-    )
+    return stored.withColumns({c: F.when(~F.col(flag), F.col(c)) for flag, c in LINEAGE.items()})
 
 
 def _null_safe_match(left: str, right: str, columns: list[str]) -> Column:
@@ -171,22 +174,23 @@ def _null_safe_match(left: str, right: str, columns: list[str]) -> Column:
 
 
 def new_clean_rows(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
-    """Clean rows of ``staged`` whose staged identity is not yet stored at ``path``.
+    """Clean rows of ``staged`` whose staged identity is not yet stored at ``path``, filled as that table is.
 
     Reads only the day partitions the candidate rows fall in. The list of days
     is bounded by the calendar, not by the data.
     """
-    candidates = clean_for_storage(drop_duplicate_rows(staged))
+    fills = table_fills(spark, path)
+    candidates = clean_for_storage(drop_duplicate_rows(staged), fills)
     if not _exists(spark, path):
         return candidates
     # Materialise the candidates once in the shared folder: the list of days
     # and the anti-join then read the same rows, and the lineage is cut.
     shared_dir(spark)
     candidates = candidates.checkpoint(eager=True)
-    return _anti_join_stored(spark, candidates, path)
+    return _anti_join_stored(spark, candidates, path, fills)
 
 
-def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str) -> DataFrame:
+def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str, fills: dict) -> DataFrame:
     days = [r[0] for r in candidates.select(PARTITION_COLUMN).distinct().collect()]
     stored = read_stored(spark, path)
     known = [d for d in days if d is not None]
@@ -199,7 +203,7 @@ def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str) ->
     keys = EVENT_COLUMNS + [PARTITION_COLUMN]
     fresh = probe.alias("p").join(existing.alias("e"), _null_safe_match("p", "e", keys), "left_anti")
     # Restore the filled values of the surviving candidates.
-    return clean_for_storage(fresh.drop(PARTITION_COLUMN))
+    return clean_for_storage(fresh.drop(PARTITION_COLUMN), fills)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -370,6 +370,21 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table.read_clean_table(spark, path)
 
 
+OWN_FILLS = {"brand": "unknown", "categoryCode": "unknown", "price": 0.0, "userId": -1}
+
+
+def merge_with_own_fills(spark: SparkSession, data_dir: str, fills: dict | None = None) -> DataFrame:
+    """Store a clean table with other fill values, merge the late delivery into it, return the table."""
+    from shoplens.plans import clean_table
+    from shoplens.sources import read_late_events
+    from shoplens.storage import run_dir
+
+    path = run_dir(spark, "clean_events")
+    clean_table.write_clean_table(read_shop_events(spark, data_dir), path, defaults=fills or OWN_FILLS)
+    clean_table.merge_events(spark, read_late_events(spark, data_dir), path)
+    return clean_table.read_clean_table(spark, path)
+
+
 def export_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged events as one CSV file and return the rows read back from it."""
     from shoplens.plans import exports
@@ -510,6 +525,19 @@ def predict_cart_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def predict_session_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the predictions and, beside them, their error against constant shares; return the predictions."""
+    from shoplens.plans import session_events
+    from shoplens.storage import run_dir
+
+    events = clean_events_once(spark, data_dir, "userSession", "eventTime", "eventType", "productId", "price")
+    path = run_dir(spark, "predict_session_event")
+    session_events.predict_session_event(events).write.parquet(f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    session_events.prediction_error(events, predictions).write.parquet(f"{path}/error")
+    return predictions
+
+
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean events enriched from the product catalogue as a table and return it."""
     from shoplens.plans import catalogue

@@ -32,15 +32,15 @@ _VALID = """price > 0 AND NOT isnan(price) AND productId IS NOT NULL AND userId
   AND brand <> '' AND eventType IN ('view', 'cart', 'purchase')"""
 
 
-def _clean_from(source: str) -> str:
-    """Raw events of ``source`` to clean events: staged, deduplicated, filled, filtered."""
+def _clean_from(source: str, category: str = "electronics.smartphone", brand: str = "Realme", user: int = 0) -> str:
+    """Raw events of ``source`` to clean events: staged, deduplicated, filled with the given values, filtered."""
     return f"""
 SELECT * FROM (
   SELECT eventTime, eventType, productId, categoryId,
-    coalesce(categoryCode, 'electronics.smartphone') AS categoryCode,
-    coalesce(brand, 'Realme') AS brand,
+    coalesce(categoryCode, '{category}') AS categoryCode,
+    coalesce(brand, '{brand}') AS brand,
     coalesce(price, CAST(0 AS FLOAT)) AS price,
-    coalesce(userId, 0) AS userId,
+    coalesce(userId, {user}) AS userId,
     userSession
   FROM (SELECT DISTINCT * FROM ({_staged_from(source)}))
 )
@@ -55,7 +55,9 @@ STAGED_EVENTS_SQL = _staged_from("shop_events")
 CLEAN_EVENTS_SQL = _clean_from("shop_events")
 
 # The clean table of the main export and the late delivery together.
-MERGE_LATE_EVENTS_SQL = _clean_from("(SELECT * FROM shop_events UNION ALL SELECT * FROM late_events)")
+_BOTH = "(SELECT * FROM shop_events UNION ALL SELECT * FROM late_events)"
+MERGE_LATE_EVENTS_SQL = _clean_from(_BOTH)
+MERGE_WITH_OWN_FILLS_SQL = _clean_from(_BOTH, "unknown", "unknown", -1)
 
 EXPORT_STAGED_CSV_SQL = STAGED_EVENTS_SQL
 EXPORT_CLEAN_CSV_SQL = CLEAN_EVENTS_SQL

@@ -88,3 +88,18 @@ def test_laws_on_real_tables(spark, data_root):
     for (a, b), v in corr.items():
         assert v == corr[(b, a)]
         assert v is None or -1.0 <= v <= 1.0
+
+
+def test_outliers_of_a_category_are_found_in_several_tasks(spark):
+    # One category has nearly all events; its fences reach all of them without being broadcast.
+    prices = [10.0 + i % 5 for i in range(900)] + [500.0 + i for i in range(20)]
+    df = _clean_rows(spark, prices).unionByName(_clean_rows(spark, [1, 2, 3, 4, 100], category=None))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = distributions.price_outliers(df.withColumn("categoryCode", F.coalesce("categoryCode", F.lit("toys.y"))))
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.main_category, r.price) for r in rows) == [("tools", 500.0 + i) for i in range(20)] + [("toys", 100.0)]
+    assert {(r.lower_fence, r.upper_fence) for r in rows if r.main_category == "toys"} == {(-1.0, 7.0)}

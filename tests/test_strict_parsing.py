@@ -33,6 +33,20 @@ def test_csv_keeps_values_exactly(spark, scratch):
     assert sorted(r.v for r in csv_io.read_csv_text(spark, f"{scratch}/csv").collect()) == sorted(values)
 
 
+def test_inferred_csv_keeps_quoted_values_and_bad_records(spark, scratch):
+    rows = [('a "b", c', 1, 2.5), ("two\nlines", 2, 3.0), ("plain", 3, None)]
+    csv_io.write_csv_coalesced(spark.createDataFrame(rows, "brand string, product long, price double"), f"{scratch}/good")
+    found = csv_io.read_csv_inferred(spark, f"{scratch}/good")
+    assert found.dtypes == [("brand", "string"), ("product", "int"), ("price", "double")]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(rows)
+    # Made-up damage: a record cut short and one with a field too many.
+    lines = ["brand,product,price", '"a, b",1,2.5', "cut", "x,2,3.5,more", "y,3,4.5"]
+    spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.text(f"{scratch}/bad")
+    read = csv_io.read_csv_inferred(spark, f"{scratch}/bad", bad_records="bad").collect()
+    assert {r.bad for r in read} == {None, "cut", "x,2,3.5,more"} and len(read) == 4
+    assert [tuple(r)[:3] for r in read if r.bad is None] == [("a, b", 1, 2.5), ("y", 3, 4.5)]
+
+
 def test_correlation_of_wide_ids(spark):
     rows = [(-2_000_000_000, 1.0), (2_000_000_000, 2.0), (0, 1.5)]
     found = correlation_matrix(spark.createDataFrame(rows, "a int, b float"), ["a", "b"]).collect()

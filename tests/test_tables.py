@@ -214,3 +214,19 @@ def test_several_files_a_day_hold_the_clean_rows(spark, scratch):
     path = os.path.join(scratch, "clean")
     clean_table.write_clean_table(raw, path, rows_per_file=2)
     assert _multiset(clean_table.read_clean_table(spark, path)) == _multiset(cleaning.clean_raw(raw))
+
+
+def test_merges_fill_as_the_table_was_filled(spark, data_root, scratch):
+    # A user id too large for the type is missing, and so filled; -1 itself is a user of its own.
+    fills = {"brand": "unknown", "categoryCode": "unknown", "price": 0.0, "userId": -1}
+    main = [("2021-10-05 10:00:00 UTC", "view", 7, 7, None, None, 5.0, 2**40, "s"), ("2021-10-05 10:00:00 UTC", "view", 8, 7, "a.b", "x", 5.0, 1, "s")]
+    late = [main[0], (*main[0][:7], -1, "s"), (*main[0][:5], "unknown", *main[0][6:]), ("2021-10-06 10:00:00 UTC", "view", 9, 7, None, None, 5.0, 3, "s")]
+    first, second = (spark.createDataFrame(rows, RAW_SCHEMA) for rows in (main, late))
+    path = f"{scratch}/clean"
+    clean_table.write_clean_table(first, path, defaults=fills)
+    assert clean_table.merge_events(spark, second, path) == 3
+    assert clean_table.merge_events(spark, second, path) == 0
+    both = cleaning.clean_raw(first.union(second), fills)
+    stored = clean_table.read_clean_table(spark, path)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, both.collect()))
+    assert {r.brand for r in stored.collect()} == {"unknown", "x"}
