@@ -190,6 +190,11 @@ def new_clean_rows(spark: SparkSession, staged: DataFrame, path: str) -> DataFra
     return _anti_join_stored(spark, candidates, path, fills)
 
 
+def not_yet_stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Those of ``rows``, in the stored layout, that the table at ``path`` lacks."""
+    return _anti_join_stored(spark, rows, path, table_fills(spark, path)) if _exists(spark, path) else rows
+
+
 def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str, fills: dict) -> DataFrame:
     days = [r[0] for r in candidates.select(PARTITION_COLUMN).distinct().collect()]
     stored = read_stored(spark, path)

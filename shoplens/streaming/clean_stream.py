@@ -29,6 +29,8 @@ deleted.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -36,11 +38,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.storagelevel import StorageLevel
 
 from shoplens.operators.cleaning import fill_defaults, filter_valid_events, stage_events
 from shoplens.operators.sessions import funnel_from_counts
-from shoplens.plans.clean_table import append_clean_rows, merge_events, new_clean_rows
+from shoplens.plans.clean_table import STORED_SCHEMA, append_clean_rows, merge_events, new_clean_rows, not_yet_stored
 from shoplens.schema import EVENT_COLUMNS, RAW_SCHEMA
 
 
@@ -57,6 +58,21 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
     return w.trigger(availableNow=True) if available_now else w
 
 
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path``."""
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _complete_write(spark: SparkSession, folder: str) -> str | None:
+    """A folder in ``folder`` to which Spark has written everything, if there is one."""
+    marks = _files(spark, folder).globStatus(_path(spark, f"{folder}/*/_SUCCESS"))
+    return marks[0].getPath().getParent().toString() if marks else None
+
+
 def start_clean_stream(raw_stream: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = False, counters: dict | None = None) -> StreamingQuery:
     """Append each micro-batch's new clean rows to the stored clean table.
@@ -64,10 +80,10 @@ def start_clean_stream(raw_stream: DataFrame, table_path: str, checkpoint: str,
     ``counters`` maps a deltas folder to the keys to count there (output names
     to Column expressions over clean rows, as for ``start_count_stream``). A
     row counts once, in the batch that first stores it; ``read_counts`` reads
-    the totals. The counts of a batch are written before its rows are
-    appended, so a batch replayed after a failure either finds the same new
-    rows (and rewrites the same counts under the same batch id) or finds them
-    stored and counts nothing more.
+    the totals. A batch's new rows are first written beside the checkpoint, then
+    counted, then appended. A batch replayed after a failure takes the same new
+    rows again, even if some of them are stored by now: it writes the same
+    counts under the same batch id and appends only what is missing.
     """
     counters = counters or {}
 
@@ -76,16 +92,18 @@ def start_clean_stream(raw_stream: DataFrame, table_path: str, checkpoint: str,
         if not counters:
             merge_events(spark, batch, table_path)
             return
-        # The table does not change until the final append, so a lost cached
-        # block recomputes to the same rows.
-        fresh = new_clean_rows(spark, stage_events(batch), table_path).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for deltas_path, keys in counters.items():
-                _write_deltas(fresh.select(*[expr.alias(name) for name, expr in keys.items()]),
-                              list(keys), batch_id, deltas_path)
-            append_clean_rows(fresh, table_path)
-        finally:
-            fresh.unpersist()
+        folder = os.path.join(checkpoint, "new_rows", str(batch_id))
+        written = _complete_write(spark, folder)
+        made_here = None
+        if written is None:
+            written = made_here = os.path.join(folder, uuid.uuid4().hex)
+            new_clean_rows(spark, stage_events(batch), table_path).write.parquet(written)
+        fresh = spark.read.schema(STORED_SCHEMA).parquet(written)
+        for deltas_path, keys in counters.items():
+            _write_deltas(fresh.select(*[expr.alias(name) for name, expr in keys.items()]), list(keys), batch_id, deltas_path)
+        append_clean_rows(fresh if made_here else not_yet_stored(spark, fresh, table_path), table_path)
+        if made_here:
+            _files(spark, made_here).delete(_path(spark, made_here), True)
 
     return _writer(raw_stream, checkpoint, available_now).foreachBatch(merge_batch).start()
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, profile, sessions
@@ -90,3 +91,28 @@ def test_clean_stream_counters_count_each_row_once_across_replays(spark, scratch
     assert _multiset(cs.read_counts(spark, hourly, ["hour"])) == _multiset(profile.hourly_activity(clean))
     expected_types = clean.groupBy("eventType").agg(F.count(F.lit(1)).alias("count"))
     assert _multiset(cs.read_counts(spark, types, ["eventType"])) == _multiset(expected_types)
+
+
+def test_counters_survive_a_stop_after_part_of_an_append(spark, scratch, monkeypatch):
+    source, table, ckpt, hourly = (os.path.join(scratch, n) for n in ("in", "table", "ckpt", "hourly"))
+    counters = {hourly: {"hour": F.hour("eventTime")}}
+    _drop(spark, HAND_ROWS, source)
+
+    def run():
+        stream = cs.read_event_stream(spark, source)
+        cs.run_to_end(lambda: cs.start_clean_stream(stream, table, ckpt, available_now=True, counters=counters))
+
+    def stop_halfway(rows, path):
+        clean_table.append_clean_rows(rows.orderBy("eventTime").limit(2), path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(cs, "append_clean_rows", stop_halfway)
+        patched.setattr(cs, "run_to_end", lambda start: start().awaitTermination())
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert clean_table.read_clean_table(spark, table).count() == 2
+    run()
+    clean = cleaning.clean_raw(raw_frame(spark))
+    assert _multiset(clean_table.read_clean_table(spark, table)) == _multiset(clean)
+    assert _multiset(cs.read_counts(spark, hourly, ["hour"])) == _multiset(profile.hourly_activity(clean))
