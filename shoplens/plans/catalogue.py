@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import main_category, trim_to_null
 from shoplens.operators import cleaning
+from shoplens.operators.joins import join_spread
 from shoplens.schema import EVENT_COLUMNS, FILL_DEFAULTS
 
 
@@ -98,3 +99,51 @@ def fill_value_effect(raw: DataFrame, other: str = "unknown") -> DataFrame:
         return F.when(F.col(count) > 0, F.rank().over(order).cast("long"))
 
     return events.withColumns({"default_rank": rank("default_events"), "unknown_rank": rank("unknown_events")})
+
+
+def catalogue_audit(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Catalogue entries to correct: one row per product and issue, with the product's clean events.
+
+    Events are first counted per product and price, so a product with very many
+    of them weighs no more than its prices.
+    """
+    prices = events.groupBy("productId", "price").agg(F.count("*").alias("n"))
+    details = products.select("product_id", F.col("list_price").cast("float").alias("listed"), trim_to_null("category_path").alias("path"), F.lit(True).alias("is_listed"))
+    both = prices.join(details, F.col("productId") == F.col("product_id"), "full")
+    per_product = both.groupBy(F.coalesce("product_id", F.col("productId").cast("bigint")).alias("product_id")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("events"),
+        F.coalesce(F.sum(F.when(F.col("price") > F.col("listed"), F.col("n"))), F.lit(0)).alias("dearer"),
+        F.any_value("is_listed").alias("is_listed"),
+        F.any_value("listed").alias("listed"),
+        F.any_value("path").alias("path"),
+    )
+    is_listed, priced = F.col("is_listed").isNotNull(), F.coalesce((F.col("listed") > 0) & (F.col("listed") < float("inf")), F.lit(False))
+    issues = {
+        "not_listed": ~is_listed,
+        "never_traded": is_listed & (F.col("events") == 0),
+        "no_category": is_listed & F.col("path").isNull(),
+        "no_price": is_listed & ~priced,
+        "outdated_price": is_listed & priced & (2 * F.col("dearer") > F.col("events")),
+    }
+    found = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in issues.items()]))
+    return per_product.select("product_id", F.explode(found).alias("issue"), "events")
+
+
+def infer_missing_attributes(unfilled: DataFrame) -> DataFrame:
+    """Clean events whose missing categories and brands come from the shop's other events.
+
+    ``unfilled`` are clean events with missing values left null. A category code
+    is the most frequent one of the same category id, a brand that of the same
+    product; of equally frequent ones the first in text order. Where no event
+    tells, the default stays. ``categorySource`` and ``brandSource`` say
+    ``given``, ``inferred`` or ``default``.
+    """
+    done = unfilled
+    for column, key, source in (("categoryCode", "categoryId", "categorySource"), ("brand", "productId", "brandSource")):
+        counts = unfilled.where(F.col(column).isNotNull() & F.col(key).isNotNull()).groupBy(key, column).agg(F.count("*").alias("n"))
+        likeliest = counts.groupBy(key).agg(F.min(F.struct(-F.col("n"), F.col(column).alias("value")))["value"].alias("_inferred"))
+        joined = join_spread(done, likeliest, key, "left")
+        told = F.when(F.col(column).isNotNull(), "given").when(F.col("_inferred").isNotNull(), "inferred").otherwise("default")
+        value = F.coalesce(column, "_inferred", F.lit(FILL_DEFAULTS[column]))
+        done = joined.withColumns({source: told, column: value}).drop("_inferred")
+    return done.select(*EVENT_COLUMNS, "categorySource", "brandSource")

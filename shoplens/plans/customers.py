@@ -88,3 +88,29 @@ def purchase_journeys(events: DataFrame) -> DataFrame:
         F.coalesce("views", F.lit(0)).alias("views"),
         F.coalesce("sessions", F.lit(0)).alias("sessions"),
     )
+
+
+def simultaneous_sessions(events: DataFrame) -> DataFrame:
+    """Users with two or more sessions open at one instant: how many, at most, and when first.
+
+    A session is open from its first to its last event, both included. Sessions
+    are compared in the order of their starts, never in pairs.
+    """
+    timed = events.where("userSession is not null and eventTime is not null")
+    spans = timed.groupBy("userId", "userSession").agg(F.min("eventTime").alias("start"), F.max("eventTime").alias("end"))
+    by_start = Window.partitionBy("userId").orderBy("start", "userSession")
+    earlier_end = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    shared = (earlier_end >= F.col("start")) | (F.lead("start").over(by_start) <= F.col("end"))
+    flagged = spans.withColumn("shared", F.coalesce(shared, F.lit(False)))
+    # One row where a session opens and one where it closes; at one instant all opening ones come first.
+    opens = F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), "shared")
+    closes = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("shared"))
+    moments = flagged.select("userId", F.inline(F.array(opens, closes)))
+    so_far = Window.partitionBy("userId").orderBy("at", F.desc("change")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = moments.withColumn("open", F.sum("change").over(so_far))
+    peak = F.min(F.struct((-F.col("open")).alias("fewer"), "at"))
+    return counted.groupBy("userId").agg(
+        F.count_if(F.col("change") == 1).alias("sessions"), F.count_if("shared").alias("overlapping_sessions"), peak.alias("_peak")
+    ).where("_peak.fewer <= -2").select(
+        "userId", "sessions", "overlapping_sessions", (-F.col("_peak.fewer")).alias("peak_sessions"), F.col("_peak.at").alias("peak_time")
+    )

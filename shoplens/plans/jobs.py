@@ -385,6 +385,33 @@ def merge_with_own_fills(spark: SparkSession, data_dir: str, fills: dict | None
     return clean_table.read_clean_table(spark, path)
 
 
+def _merged_summaries(spark: SparkSession, data_dir: str) -> str:
+    """Store the clean table with daily summaries, merge the late delivery into both, return the summaries' folder."""
+    from shoplens.plans import clean_table, summaries
+    from shoplens.sources import read_late_events
+    from shoplens.storage import run_dir
+
+    path, folder = run_dir(spark, "clean_events"), run_dir(spark, "summaries")
+    clean_table.write_clean_table(read_shop_events(spark, data_dir), path)
+    summaries.refresh_summaries(spark, path, folder)
+    summaries.merge_delivery(spark, read_late_events(spark, data_dir), path, folder)
+    return folder
+
+
+def stored_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles per main category after a merge, from daily sketches instead of events."""
+    from shoplens.plans import summaries
+
+    return summaries.price_quartiles(spark, _merged_summaries(spark, data_dir))
+
+
+def stored_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion funnel after a merge, from daily session summaries instead of events."""
+    from shoplens.plans import summaries
+
+    return summaries.stored_funnel(spark, _merged_summaries(spark, data_dir))
+
+
 def export_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged events as one CSV file and return the rows read back from it."""
     from shoplens.plans import exports
@@ -561,3 +588,34 @@ def fill_value_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.plans import catalogue
 
     return catalogue.fill_value_effect(read_shop_events(spark, data_dir))
+
+
+def slow_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import audit
+    from shoplens.sources import read_job_runs
+
+    return audit.slow_job_runs(read_job_runs(spark, data_dir))
+
+
+def simultaneous_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import customers
+
+    return customers.simultaneous_sessions(clean_events(spark, data_dir))
+
+
+def catalogue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans import catalogue
+    from shoplens.sources import read_products
+
+    return catalogue.catalogue_audit(clean_events(spark, data_dir), read_products(spark, data_dir))
+
+
+def infer_missing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean events with inferred categories and brands as a table and return it."""
+    from shoplens.plans import catalogue
+    from shoplens.storage import run_dir
+
+    path = run_dir(spark, "completed_events")
+    unfilled = catalogue.unfilled_events(read_shop_events(spark, data_dir)).checkpoint()
+    catalogue.infer_missing_attributes(unfilled).write.parquet(path)
+    return spark.read.parquet(path)

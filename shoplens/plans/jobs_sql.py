@@ -346,11 +346,13 @@ pu AS (SELECT DISTINCT c.userSession FROM c JOIN e ON e.userSession = c.userSess
 k AS (SELECT (SELECT count(*) FROM v) AS s1, (SELECT count(*) FROM c) AS s2, (SELECT count(*) FROM pu) AS s3)
 """
 
-CONVERSION_FUNNEL_SQL = f"""{_CLEAN}, {_FUNNEL}
+_FUNNEL_ROWS = """
 SELECT 1 AS step_index, 'view' AS step, s1 AS sessions, CAST(NULL AS DOUBLE) AS rate_from_previous,
   CASE WHEN s1 > 0 THEN 1.0 END AS rate_from_first FROM k
 UNION ALL SELECT 2, 'cart', s2, CASE WHEN s1 > 0 THEN s2 / s1 END, CASE WHEN s1 > 0 THEN s2 / s1 END FROM k
 UNION ALL SELECT 3, 'purchase', s3, CASE WHEN s2 > 0 THEN s3 / s2 END, CASE WHEN s1 > 0 THEN s3 / s1 END FROM k"""
+CONVERSION_FUNNEL_SQL = f"{_CLEAN}, {_FUNNEL} {_FUNNEL_ROWS}"
+STORED_CONVERSION_FUNNEL_SQL = f"WITH clean AS ({MERGE_LATE_EVENTS_SQL}), {_FUNNEL} {_FUNNEL_ROWS}"
 
 SESSION_SUMMARY_SQL = f"""{_CLEAN} SELECT userSession, min(userId) AS userId, min(eventTime) AS first_time,
   max(eventTime) AS last_time, CAST(epoch(max(eventTime)) - epoch(min(eventTime)) AS BIGINT) AS duration_s,
@@ -574,3 +576,42 @@ o AS (SELECT field, coalesce(value, 'unknown') AS value, count(*) AS unknown_eve
       FROM v GROUP BY 1, 2)
 SELECT field, value, coalesce(default_events, 0) AS default_events, coalesce(unknown_events, 0) AS unknown_events, default_rank, unknown_rank
 FROM d FULL JOIN o USING (field, value)"""
+
+SLOW_JOB_RUNS_SQL = f"""WITH {_RUNS},
+ok AS (SELECT * FROM runs WHERE status = 'Success' AND duration_s IS NOT NULL AND NOT isnan(duration_s)),
+h AS (SELECT run_id, job_name, start_time, duration_s, median(duration_s) OVER w AS usual_s, count(*) OVER w AS n FROM ok
+      WINDOW w AS (PARTITION BY job_name ORDER BY start_time, run_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT run_id, job_name, start_time, duration_s, usual_s, CASE WHEN usual_s <> 0 THEN duration_s / usual_s END AS slowdown
+FROM h WHERE n >= 5 AND duration_s > 3 * usual_s"""
+
+# Every pair of a user's sessions is compared here, which the job avoids.
+SIMULTANEOUS_SESSIONS_SQL = f"""{_CLEAN},
+s AS (SELECT userId, userSession, min(eventTime) AS a, max(eventTime) AS b FROM clean
+      WHERE userSession IS NOT NULL AND eventTime IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT s.userId, s.userSession, s.a, count(*) AS met, count(*) FILTER (WHERE t.a <= s.a AND t.b >= s.a) AS n
+      FROM s JOIN s t ON t.userId = s.userId AND t.a <= s.b AND t.b >= s.a GROUP BY s.userId, s.userSession, s.a)
+SELECT userId, count(*) AS sessions, count(*) FILTER (WHERE met > 1) AS overlapping_sessions, max(n) AS peak_sessions,
+  min(CASE WHEN n = most THEN a END) AS peak_time
+FROM (SELECT *, max(n) OVER (PARTITION BY userId) AS most FROM o) GROUP BY userId HAVING max(n) >= 2"""
+
+CATALOGUE_AUDIT_SQL = f"""{_CLEAN},
+p AS (SELECT product_id, CAST(list_price AS FLOAT) AS listed, trim(category_path, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS path FROM products),
+q AS (SELECT *, coalesce(listed > 0 AND isfinite(listed), false) AS priced FROM p),
+e AS (SELECT productId, count(*) AS n FROM clean GROUP BY 1),
+d AS (SELECT product_id, count(*) FILTER (WHERE price > listed) AS dearer FROM q JOIN clean ON productId = product_id GROUP BY 1)
+SELECT CAST(productId AS BIGINT) AS product_id, 'not_listed' AS issue, n AS events FROM e WHERE productId NOT IN (SELECT product_id FROM p)
+UNION ALL SELECT product_id, 'never_traded', 0 FROM q WHERE product_id NOT IN (SELECT productId FROM e)
+UNION ALL SELECT product_id, 'no_category', coalesce(n, 0) FROM q LEFT JOIN e ON productId = product_id WHERE coalesce(path, '') = ''
+UNION ALL SELECT product_id, 'no_price', coalesce(n, 0) FROM q LEFT JOIN e ON productId = product_id WHERE NOT priced
+UNION ALL SELECT product_id, 'outdated_price', n FROM q JOIN e ON productId = product_id JOIN d USING (product_id) WHERE priced AND 2 * dearer > n"""
+
+INFER_MISSING_ATTRIBUTES_SQL = f"""WITH u AS ({_UNFILLED}),
+c AS (SELECT categoryId, categoryCode AS code, row_number() OVER (PARTITION BY categoryId ORDER BY count(*) DESC, categoryCode) AS place
+      FROM u WHERE categoryCode IS NOT NULL AND categoryId IS NOT NULL GROUP BY ALL),
+b AS (SELECT productId, brand AS likely, row_number() OVER (PARTITION BY productId ORDER BY count(*) DESC, brand) AS place
+      FROM u WHERE brand IS NOT NULL GROUP BY ALL)
+SELECT eventTime, eventType, u.productId, u.categoryId, coalesce(categoryCode, code, 'electronics.smartphone') AS categoryCode,
+  coalesce(brand, likely, 'Realme') AS brand, price, userId, userSession,
+  CASE WHEN categoryCode IS NOT NULL THEN 'given' WHEN code IS NOT NULL THEN 'inferred' ELSE 'default' END AS categorySource,
+  CASE WHEN brand IS NOT NULL THEN 'given' WHEN likely IS NOT NULL THEN 'inferred' ELSE 'default' END AS brandSource
+FROM u LEFT JOIN c ON c.categoryId = u.categoryId AND c.place = 1 LEFT JOIN b ON b.productId = u.productId AND b.place = 1"""
