@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from shoplens.storage import shared_dir
 
 BINS, MOST_CLASSES = 64, 32
+#: What the best of about a thousand splits gains by chance; splits that gain less are not made.
+LEAST_GAIN = 15.0
 
 
 @dataclass
@@ -124,7 +126,7 @@ def _grow(cells: np.ndarray, leaves: list[Node], rate: float, l2: float) -> list
 
         gains = worth(left) + worth(right) - worth(left[:, -1:])
         feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[feature, last_bin] > 1e-6:
+        if gains[feature, last_bin] > LEAST_GAIN:
             node.feature, node.last_bin, node.gain = int(feature), int(last_bin), float(gains[feature, last_bin])
             for part in (left, right):
                 gradients, curvatures = np.split(part[feature, last_bin], 2)
@@ -138,6 +140,7 @@ def fit(
 ) -> BoostedTrees | None:
     """A model of ``label`` by numeric ``features``; None where no row has a label.
 
+    Training ends early where no split gains more than chance would give.
     Missing and NaN features have a bin of their own. Rows without a label, or
     with one beyond the ``MOST_CLASSES`` most frequent, are left out.
     """
