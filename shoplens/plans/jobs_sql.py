@@ -606,10 +606,10 @@ UNION ALL SELECT product_id, 'no_price', coalesce(n, 0) FROM q LEFT JOIN e ON pr
 UNION ALL SELECT product_id, 'outdated_price', n FROM q JOIN e ON productId = product_id JOIN d USING (product_id) WHERE priced AND 2 * dearer > n"""
 
 INFER_MISSING_ATTRIBUTES_SQL = f"""WITH u AS ({_UNFILLED}),
-c AS (SELECT categoryId, categoryCode AS code, row_number() OVER (PARTITION BY categoryId ORDER BY count(*) DESC, categoryCode) AS place
-      FROM u WHERE categoryCode IS NOT NULL AND categoryId IS NOT NULL GROUP BY ALL),
-b AS (SELECT productId, brand AS likely, row_number() OVER (PARTITION BY productId ORDER BY count(*) DESC, brand) AS place
-      FROM u WHERE brand IS NOT NULL GROUP BY ALL)
+cn AS (SELECT categoryId, categoryCode AS code, count(*) AS n FROM u WHERE categoryCode IS NOT NULL AND categoryId IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT categoryId, code, row_number() OVER (PARTITION BY categoryId ORDER BY n DESC, code) AS place FROM cn),
+bn AS (SELECT productId, brand AS likely, count(*) AS n FROM u WHERE brand IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT productId, likely, row_number() OVER (PARTITION BY productId ORDER BY n DESC, likely) AS place FROM bn)
 SELECT eventTime, eventType, u.productId, u.categoryId, coalesce(categoryCode, code, 'electronics.smartphone') AS categoryCode,
   coalesce(brand, likely, 'Realme') AS brand, price, userId, userSession,
   CASE WHEN categoryCode IS NOT NULL THEN 'given' WHEN code IS NOT NULL THEN 'inferred' ELSE 'default' END AS categorySource,
