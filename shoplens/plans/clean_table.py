@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -225,11 +225,11 @@ def merge_events(spark: SparkSession, raw: DataFrame, path: str) -> int:
     delivery, adds nothing; any other valid row is added whatever its day.
     Repeating the merge is a no-op.
     """
-    fresh = new_clean_rows(spark, stage_events(raw), path)
-    seen = Observation("merged")
-    observed = fresh.observe(seen, F.count(F.lit(1)).alias("rows"))
-    _write(observed, path, "append")
-    return int(seen.get.get("rows", 0))
+    shared_dir(spark)
+    # Written once and counted there: a session that has observed a query can no longer apply MLlib's regressions.
+    fresh = new_clean_rows(spark, stage_events(raw), path).checkpoint()
+    _write(fresh, path, "append")
+    return fresh.count()
 
 
 def late_delivery_profile(spark: SparkSession, main_raw: DataFrame, late_raw: DataFrame) -> DataFrame:

@@ -440,11 +440,8 @@ def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audited_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run top brands, record count and the clean export under audit; return the appended log rows."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     from shoplens.plans import audit
-    from shoplens.sources.csv import write_csv_repartitioned
+    from shoplens.sources.csv import read_csv_text, write_csv_repartitioned
     from shoplens.storage import run_dir
 
     audit_path = run_dir(spark, "audit_log")
@@ -456,10 +453,9 @@ def audited_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         return len(record_count(spark, data_dir).collect())
 
     def export() -> int:
-        seen = Observation("exported")
-        rows = clean_events(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
-        write_csv_repartitioned(rows, run_dir(spark, "clean_csv"), files=1)
-        return int(seen.get["rows"])
+        path = run_dir(spark, "clean_csv")
+        write_csv_repartitioned(clean_events(spark, data_dir), path, files=1)
+        return read_csv_text(spark, path).count()
 
     for name, job in (("top_brands", brands), ("record_count", count), ("export_clean_csv", export)):
         audit.audited_run(spark, name, job, audit_path)
