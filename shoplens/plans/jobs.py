@@ -10,6 +10,8 @@ that runs many of them stores the clean table once with
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning, distributions, profile, rankings, sessions
@@ -548,6 +550,34 @@ def predict_cart_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a forecast of each main category's purchases for the seven days after the data, one for the last
+    seven days and its error against a simple guess; return the one for the last seven days."""
+    from shoplens.plans import demand
+    from shoplens.storage import run_dir
+
+    daily = demand.daily_purchases(clean_events(spark, data_dir))
+    path = run_dir(spark, "forecast_category_demand")
+    demand.forecast_last_week(daily).write.parquet(f"{path}/last_week")
+    forecasts = spark.read.parquet(f"{path}/last_week")
+    demand.forecast_error(daily, forecasts).write.parquet(f"{path}/error")
+    if last := demand.last_day(daily):
+        demand.forecast_week(daily, last + timedelta(days=1)).write.parquet(f"{path}/next_week")
+    return forecasts
+
+
+def predict_product_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the predicted prices of held-out products and, beside them, their error; return the predictions."""
+    from shoplens.plans import product_prices
+    from shoplens.storage import run_dir
+
+    path = run_dir(spark, "predict_product_price")
+    product_prices.predict_product_price(clean_events(spark, data_dir)).write.parquet(f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    product_prices.price_prediction_error(predictions).write.parquet(f"{path}/error")
+    return predictions
+
+
 def predict_session_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the predictions and, beside them, their error against constant shares; return the predictions."""
     from shoplens.plans import session_events
