@@ -3,31 +3,33 @@
 One classifier sees a document's content: how often each character occurs and
 how its words repeat. The other sees what is recorded about the page: source,
 language, length and layout. Starting from the same labelled rows, each round
-lets either one label the pool documents it is sure about for the other to
-learn from. Both are then calibrated on labelled rows kept out of training, and
-their calibrated odds together score every document.
+scores all documents without a label and lets either classifier label those it
+is sure about for the other to learn from. Both are calibrated on labelled rows
+kept out of training, and their calibrated odds together score every document.
+
+What the classifiers see of the documents is worked out once and stored. Spark
+scores it; a fit itself takes a sample of bounded size, and few passes over it.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import map_texts
 from shoplens.llm.columns import unit_interval
-from shoplens.storage import shared_dir
+from shoplens.storage import run_dir
 
-#: Expected number of labelled rows, and of pool documents without a label, that training uses at most.
+#: Expected number of labelled rows that a fit uses at most, and of rows labelled by the other classifier.
 LABELLED_ROWS = 12_000
-POOL_ROWS = 12_000
+TAUGHT_ROWS = 12_000
 ROUNDS = 3
 #: Calibrated probability from which a classifier's own label is taken over by the other.
 SURE = 0.97
@@ -76,38 +78,104 @@ class QualityModel(NamedTuple):
     offsets: tuple[float, float]
     prior: float
 
-    def probabilities(self, views: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """Calibrated probability of good quality by each view, then by both together."""
-        odds = [
+    def log_odds(self, views: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Calibrated log odds of good quality by each view."""
+        return [
             (view @ w + b) * slope + offset
             for view, w, b, slope, offset in zip(views, self.weights, self.intercepts, self.slopes, self.offsets)
         ]
+
+    def probabilities(self, views: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Calibrated probability of good quality by each view, then by both together."""
+        odds = self.log_odds(views)
         # Each view's odds contain the prior, which counts once.
         return [1 / (1 + np.exp(-np.clip(o, -500, 500))) for o in (*odds, sum(odds) - self.prior)]
 
 
-def _about(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+def _about(rows: DataFrame, most: int) -> DataFrame:
     """All rows, or about ``most`` of them chosen by the hash of their id."""
-    return rows.where(unit_interval(F.col(id_col), F.lit(SEED)) < most / max(rows.count(), 1))
+    return rows.where(unit_interval("id", F.lit(SEED)) < most / max(rows.count(), 1))
 
 
-def _seen(docs: DataFrame, id_col: str, text_col: str, source_col: str, lang_col: str) -> DataFrame:
+def _seen(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, source_col: str, lang_col: str) -> DataFrame:
+    """What both classifiers see of each document with an id, and its label if it has one, from the shared folder."""
+
     def make():
         return lambda texts, sources, languages: (
             list(map(content_view, texts)),
             list(map(page_view, texts, sources, languages)),
         )
 
-    return map_texts(docs, make, "content array<double>, page array<double>", id_col, text_col, (source_col, lang_col))
-
-
-def _log_odds() -> Column:
-    """A fitted classifier's log odds, in the rows it has scored."""
-    return vector_to_array("rawPrediction")[1]
-
-
-def _fit(rows: DataFrame, features: str, penalty: float = 1e-3):
-    return LogisticRegression(featuresCol=features, labelCol="label", regParam=penalty, maxIter=40).fit(rows)
+    spark = docs.sparkSession
+    seen = map_texts(docs, make, "content array<float>, page array<float>", id_col, text_col, (source_col, lang_col))
+    once = seen.where("id is not null").groupBy("id").agg(F.max(F.struct(*VIEWS)).alias("seen")).select("id", "seen.*")
+    rows = once.join(labels, "id", "left")
+    path = run_dir(spark, "quality_features")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row per vector; all have the same length."""
+    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1 if len(lists) else 0)
+
+
+def _scored(rows: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows with each view's log odds."""
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in rows.dtypes), *(f"{view}_odds double" for view in VIEWS)])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                odds = model.log_odds([_matrix(batch.column(view)) for view in VIEWS])
+                names = [*batch.schema.names, *(f"{view}_odds" for view in VIEWS)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, odds)], names=names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge logistic regression on standardised columns, by Newton's method."""
+    mean, scale = x.mean(axis=0), x.std(axis=0)
+    scale[scale < 1e-9] = 1.0
+    z = np.column_stack([(x - mean) / scale, np.ones(len(x))])
+    ridge = np.full(z.shape[1], penalty)
+    ridge[-1] = 1e-9  # the intercept is free
+
+    def loss(weights: np.ndarray) -> float:
+        margins = z @ weights
+        return float((np.logaddexp(0, margins) - y * margins).mean() + (ridge * weights**2).sum() / 2)
+
+    weights = np.zeros(z.shape[1])
+    for _ in range(50):
+        chances = 1 / (1 + np.exp(-np.clip(z @ weights, -500, 500)))
+        slope = z.T @ (chances - y) / len(y) + ridge * weights
+        curvature = (z.T * (chances * (1 - chances))) @ z / len(y) + np.diag(ridge)
+        step, before = np.linalg.solve(curvature, slope), loss(weights)
+        while loss(weights - step) > before and np.abs(step).max() > 1e-6:
+            step = step / 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-5:
+            break
+    own = weights[:-1] / scale
+    return own, float(weights[-1] - own @ mean)
+
+
+def _taught(unlabelled: DataFrame, model: QualityModel, most: int, turn: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view's classifier, about ``most`` of all documents that the other is sure about, as it sees them, and their labels."""
+    bar = math.log(SURE / (1 - SURE))
+    scored = _scored(unlabelled, model)
+    sure = [F.abs(f"{view}_odds") > bar for view in VIEWS[::-1]]
+    counts = scored.agg(*map(F.count_if, sure)).first()
+    draw = unit_interval("id", F.lit(SEED + 2 + turn))
+    chosen = [s & (draw < most / max(n, 1)) for s, n in zip(sure, counts)]
+    found = scored.where(chosen[0] | chosen[1]).select("*", *[c.alias(f"{view}_learns") for view, c in zip(VIEWS, chosen)]).toArrow()
+    lessons = []
+    for view, other in (VIEWS, VIEWS[::-1]):
+        rows = found.filter(found[f"{view}_learns"])
+        lessons.append((_matrix(rows[view]), (rows[f"{other}_odds"].to_numpy() > 0).astype(float)))
+    return lessons
 
 
 def train_quality_model(
@@ -119,61 +187,42 @@ def train_quality_model(
     lang_col: str = "lang",
     label_col: str = "quality",
     labelled_rows: int = LABELLED_ROWS,
-    pool_rows: int = POOL_ROWS,
+    taught_rows: int = TAUGHT_ROWS,
     rounds: int = ROUNDS,
 ) -> QualityModel | None:
     """Co-trains the two classifiers; None where the labelled documents are not of both kinds.
 
-    Labels other than 0 and 1 and those of unknown documents are left out.
+    Labels other than 0 and 1 and those of unknown documents are left out. A
+    document labelled both ways counts as good. Of rows that repeat an id, one
+    is learnt from.
     """
-    shared_dir(docs.sparkSession)
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    known = known.dropDuplicates(["id"])
-    chosen = _about(known, "id", labelled_rows)
-    pool = _about(docs.select(F.col(id_col).alias("id")).where("id is not null").join(known, "id", "left_anti"), "id", pool_rows)
-    wanted = chosen.unionByName(pool.select("id", F.lit(None).cast("double").alias("label"))).checkpoint()
-    # Bounded by the two sample sizes.
-    sample = docs.join(F.broadcast(wanted.select(F.col("id").alias(id_col)).distinct()), id_col, "left_semi")
-    rows = _seen(sample, id_col, text_col, source_col, lang_col).join(wanted, "id")
-    # Small by now: a few partitions train faster than many.
-    rows = rows.select("id", "label", *[array_to_vector(v).alias(v) for v in VIEWS]).repartition(4).checkpoint()
-
+    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("double")).alias("label"))
+    rows = _seen(docs, known, id_col, text_col, source_col, lang_col)
     held_out = unit_interval("id", F.lit(SEED + 1)) < HELD_OUT
-    train, check = rows.where("label is not null").where(~held_out), rows.where("label is not null").where(held_out)
-    pool = rows.where("label is null")
-    if min(part.select("label").distinct().count() for part in (train, check)) < 2:
+    sample = _about(rows.where("label is not null"), labelled_rows).select(*VIEWS, "label", held_out.alias("held_out")).toArrow()
+    apart, truth = sample["held_out"].to_numpy(), sample["label"].to_numpy()
+    if min(len(np.unique(truth[part])) for part in (apart, ~apart)) < 2:
         return None
-
-    good = check.agg(F.avg("label")).first()[0]
+    views = [_matrix(sample[view]) for view in VIEWS]
+    good = truth[apart].mean()
     prior = math.log(good / (1 - good))
 
-    def calibrated(view: str, model) -> tuple[float, float]:
-        """Slope and offset that turn the view's margins into log odds on the held-out rows."""
-        margins = model.transform(check).select("label", array_to_vector(F.array(_log_odds())).alias("margin"))
-        fitted = _fit(margins, "margin", penalty=1e-2)
-        slope = float(fitted.coefficients[0])
+    def calibrated(view: np.ndarray, weights: np.ndarray, intercept: float) -> tuple[float, float]:
+        """Slope and offset that turn a view's margins into log odds on the held-out rows."""
+        (slope,), offset = _fit((view[apart] @ weights + intercept)[:, None], truth[apart])
         # A view that ranks documents the wrong way round knows nothing but the prior.
-        return (slope, float(fitted.intercept)) if slope > 0 else (0.0, prior)
+        return (float(slope), offset) if slope > 0 else (0.0, prior)
 
-    learnt = {view: train for view in VIEWS}
+    given = [(view[~apart], truth[~apart]) for view in views]
+    learnt = given
     for turn in range(rounds + 1):
-        models = {view: _fit(learnt[view], view) for view in VIEWS}
-        scales = {view: calibrated(view, models[view]) for view in VIEWS}
-        if turn == rounds:
-            break
-        for view, other in (VIEWS, VIEWS[::-1]):
-            slope, offset = scales[view]
-            margin = _log_odds() * slope + offset
-            sure = models[view].transform(pool).select("id", "label", *VIEWS, margin.alias("odds"))
-            sure = sure.where(F.abs("odds") > math.log(SURE / (1 - SURE))).withColumn("label", (F.col("odds") > 0).cast("double"))
-            learnt[other] = train.unionByName(sure.drop("odds"))
-    return QualityModel(
-        tuple(models[v].coefficients.toArray() for v in VIEWS),
-        tuple(float(models[v].intercept) for v in VIEWS),
-        tuple(scales[v][0] for v in VIEWS),
-        tuple(scales[v][1] for v in VIEWS),
-        prior,
-    )
+        weights, intercepts = zip(*(_fit(x, y) for x, y in learnt))
+        slopes, offsets = zip(*map(calibrated, views, weights, intercepts))
+        model = QualityModel(weights, intercepts, slopes, offsets, prior)
+        if turn < rounds:
+            lessons = _taught(rows.where("label is null"), model, taught_rows, turn)
+            learnt = [(np.vstack([x, more]) if len(more) else x, np.concatenate([y, told])) for (x, y), (more, told) in zip(given, lessons)]
+    return model
 
 
 def score_documents(
