@@ -325,8 +325,9 @@ def repeated_passages(
     # All passes over the texts read all columns, so that Spark makes the marks once.
     pieces = marked.mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
 
-    distinct = marked.mapInArrow(_cut_once, "anchor long, piece binary, oldest long, newest long").withColumn("piece_id", F.xxhash64("piece"))
-    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor", "piece_id", "oldest")
+    distinct = marked.mapInArrow(_cut_once, "anchor long, piece binary, oldest long, newest long")
+    # Named after the shuffle, which then moves less.
+    by_anchor = distinct.repartition("anchor").withColumn("piece_id", F.xxhash64("piece")).sortWithinPartitions("anchor", "piece_id", "oldest")
     judged = by_anchor.mapInArrow(_judge, "piece_id long, oldest long, parts array<struct<from:int,to:int>>")
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("size").alias("to")))
     places = pieces.select("piece_id", "id", "start", F.octet_length("piece").alias("size"))
