@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.columns import whole_text
+from shoplens.operators.joins import join_spread
 from shoplens.storage import shared_dir
 
 BUCKETS = 2**20
@@ -57,11 +58,14 @@ def copy_groups(
         .checkpoint()
     )
     groups = keyed.groupBy("content").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return keyed.join(groups, "content").select(
+    # Only real groups are joined, each dealt to several tasks: one text may fill a third of the table.
+    joined = join_spread(keyed, groups.where("group_size > 1"), "content", "left")
+    keep_id = F.coalesce("keep_id", "id")
+    return joined.select(
         F.col("id").alias(id_col),
-        "keep_id",
-        "group_size",
-        (F.col("id").isNull() | (F.col("id") == F.col("keep_id"))).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (F.col("id").isNull() | (F.col("id") == keep_id)).alias("kept"),
         *digest,
     )
 
