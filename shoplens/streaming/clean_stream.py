@@ -11,11 +11,13 @@ Two ways to remove repeats "however far apart they arrive":
   rows, found against the table, are counted before they are appended.
   These counters need no streaming state at all, which makes this the way
   to count a stream of any size.
-* The stand-alone counters (``start_count_stream``, ``start_funnel_stream``)
+* The stand-alone counters (``start_count_stream``)
   remove repeats with ``dropDuplicates`` over the nine staged columns.
   Without a watermark its state keeps every distinct row, partitioned across
   the shuffle partitions; use the RocksDB state store provider for large
   streams.
+* The session funnel (``start_funnel_stream``) comes out the same with repeats
+  as without, so it leaves them in and needs no memory of rows.
 
 No row is dropped for lateness: late events count for the hour, day or
 session they happened in.
@@ -33,14 +35,12 @@ import os
 import uuid
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.operators.cleaning import fill_defaults, filter_valid_events, stage_events
-from shoplens.operators.sessions import funnel_from_counts
+from shoplens.operators.sessions import conversion_funnel
 from shoplens.plans.clean_table import STORED_SCHEMA, append_clean_rows, merge_events, new_clean_rows, not_yet_stored
 from shoplens.schema import EVENT_COLUMNS, RAW_SCHEMA
 
@@ -138,82 +138,30 @@ def read_counts(spark: SparkSession, deltas_path: str, keys: list[str]) -> DataF
     return once.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
 
 
-# Per-session funnel state: first view, latest purchase, steps already
-# reported, and the cart times that could still matter.
-_FUNNEL_STATE = "first_view long, last_purchase long, reached int, carts array<long>"
-_FUNNEL_OUT = "userSession string, step_index int"
-
-
-def _advance_funnel(key, frames, state):
-    """Update one session's funnel state and emit the steps it newly reaches.
+def start_funnel_stream(raw_stream: DataFrame, facts_path: str, checkpoint: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Keep the view / cart / purchase session funnel up to date, judged by event time.
 
-    A session reaches 'cart' when some cart is at or after its first view, and
-    'purchase' when some purchase is at or after the first such cart, i.e. when
-    a cart lies between the first view and the latest purchase. Both only
-    become true as events arrive, so each step is reported at most once.
+    The funnel depends only on a session's first view, last purchase and cart
+    times. Each micro-batch appends those of its own events. Repeated events and
+    replayed batches change none of them, so the stream needs no state.
     """
-    if state.exists:
-        first_view, last_purchase, reached, carts = state.get
-        carts = list(carts or [])
-    else:
-        first_view, last_purchase, reached, carts = None, None, 0, []
-    for frame in frames:
-        times = frame["eventTime"].astype("datetime64[us]").astype("int64")
-        kinds = frame["eventType"]
-        views = times[kinds == "view"]
-        if len(views):
-            v = int(views.min())
-            first_view = v if first_view is None else min(first_view, v)
-        buys = times[kinds == "purchase"]
-        if len(buys):
-            p = int(buys.max())
-            last_purchase = p if last_purchase is None else max(last_purchase, p)
-        if reached < 3:
-            carts.extend(int(c) for c in times[kinds == "cart"])
-    new_reached = reached
-    if first_view is not None:
-        new_reached = max(new_reached, 1)
-        eligible = [c for c in carts if c >= first_view]
-        if eligible:
-            new_reached = max(new_reached, 2)
-            if last_purchase is not None and min(eligible) <= last_purchase:
-                new_reached = 3
-        if new_reached < 3:
-            # Carts after the first view only matter through the earliest one.
-            before = [c for c in carts if c < first_view]
-            carts = sorted(before) + ([min(eligible)] if eligible else [])
-        else:
-            carts = []
-    state.update((first_view, last_purchase, new_reached, carts))
-    steps = list(range(reached + 1, new_reached + 1))
-    if steps:
-        yield pd.DataFrame({"userSession": [key[0]] * len(steps), "step_index": steps})
-
-
-def start_funnel_stream(raw_stream: DataFrame, deltas_path: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Keep the view / cart / purchase session funnel up to date, judged by event time."""
-    events = clean_event_stream(raw_stream).where(
-        F.col("userSession").isNotNull() & F.col("eventTime").isNotNull()
-    ).select("userSession", F.unix_micros("eventTime").alias("eventTime"), "eventType")
-    reached = events.groupBy("userSession").applyInPandasWithState(
-        _advance_funnel, _FUNNEL_OUT, _FUNNEL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    clean = stage_events(raw_stream).transform(fill_defaults).transform(filter_valid_events)
+    kind, time = F.col("eventType"), F.col("eventTime")
+    timed = clean.where(F.col("userSession").isNotNull() & time.isNotNull()).select("userSession", "eventType", "eventTime")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("step_index").agg(F.count(F.lit(1)).alias("count"))
-        counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(deltas_path)
+    def write_facts(batch: DataFrame, batch_id: int) -> None:
+        per_step = batch.groupBy("userSession", "eventType", F.when(kind == "cart", time).alias("cart")).agg(
+            F.when(kind == "purchase", F.max(time)).otherwise(F.min(time)).alias("eventTime")
+        )
+        per_step.drop("cart").write.mode("append").parquet(facts_path)
 
-    return _writer(reached, checkpoint, available_now).foreachBatch(write_batch).start()
+    return _writer(timed, checkpoint, available_now).foreachBatch(write_facts).start()
 
 
-def read_funnel(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """The current funnel rows from the per-batch step counts."""
-    counts = read_counts(spark, deltas_path, ["step_index"])
-    row = counts.agg(
-        *[F.sum(F.when(F.col("step_index") == i, F.col("count"))).alias(f"s{i}") for i in (1, 2, 3)]
-    )
-    return funnel_from_counts(row)
+def read_funnel(spark: SparkSession, facts_path: str) -> DataFrame:
+    """The current funnel rows from what the batches noted of each session."""
+    return conversion_funnel(spark.read.parquet(facts_path))
 
 
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:
