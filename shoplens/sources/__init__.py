@@ -5,6 +5,7 @@ from shoplens.sources.csv import (
     read_csv_text,
     read_csv_typed,
     write_csv_coalesced,
+    write_csv_file,
     write_csv_repartitioned,
     write_csv_text,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "read_shop_events",
     "read_table",
     "write_csv_coalesced",
+    "write_csv_file",
     "write_csv_repartitioned",
     "write_csv_text",
 ]
