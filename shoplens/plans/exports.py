@@ -9,24 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.schema import STAGED_SCHEMA
-from shoplens.sources.csv import read_csv_typed, write_csv_coalesced, write_csv_repartitioned
+from shoplens.sources.csv import read_csv_typed, write_csv_file
 
 
 def export_staged_csv(spark: SparkSession, staged: DataFrame, folder: str) -> DataFrame:
     """Write staged events into ``folder`` as one CSV file, replacing its content.
 
-    Staging is a per-row projection, so the write narrows to one task without
-    a shuffle: rows stream into the file as they are staged, in input order.
+    Rows are written as they are staged, without a shuffle, and keep their order.
     """
-    write_csv_coalesced(staged, folder, files=1, keep_spaces=True)
+    write_csv_file(staged, folder, keep_spaces=True)
     return read_csv_typed(spark, folder, STAGED_SCHEMA)
 
 
 def export_clean_csv(spark: SparkSession, clean: DataFrame, folder: str) -> DataFrame:
-    """Write clean events into ``folder`` as one CSV file, replacing its content.
-
-    The deduplication before it stays parallel; only its output rows are
-    shuffled to the single writer task.
-    """
-    write_csv_repartitioned(clean, folder, files=1, keep_spaces=True)
+    """Write clean events into ``folder`` as one CSV file, replacing its content."""
+    write_csv_file(clean, folder, keep_spaces=True)
     return read_csv_typed(spark, folder, STAGED_SCHEMA)
