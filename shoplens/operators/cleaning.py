@@ -102,9 +102,11 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return drop_missing_keys(raw).select(*staged_columns(raw))
 
 
-def row_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
+def row_hash(df: DataFrame, columns: list[str] | None = None, *before: Column) -> Column:
     """A 64-bit hash of a row's values over ``columns`` (all by default); equal rows hash alike.
 
+    ``before`` is hashed first. A null leaves the hash as it is.
+
     Float values are normalised first (-0.0 as 0.0, NaN as null), as Spark
     does for grouping keys, so rows that grouping treats as equal share a hash.
     """
@@ -115,7 +117,7 @@ def row_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
             values.append(F.when(~F.isnan(F.col(c)), F.col(c) + F.lit(0.0)))
         else:
             values.append(F.col(c))
-    return F.xxhash64(*values)
+    return F.xxhash64(*before, *values)
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from shoplens.operators.cleaning import (
     valid_event_condition_on,
 )
 from shoplens.schema import CLEAN_SCHEMA, EVENT_COLUMNS, FILL_DEFAULTS
-from shoplens.storage import shared_dir
+from shoplens.storage import shared_dir, written_once
 
 PARTITION_COLUMN = "event_date"
 #: Flags that tell whether a row's value in a column was filled.
@@ -60,50 +60,25 @@ def clean_for_storage(staged_distinct: DataFrame, defaults: dict | None = None)
     )
 
 
-# Rows per stored file when a day is spread over several writers: about
-# 10 million clean rows, roughly half a gigabyte of compressed Parquet.
-ROWS_PER_FILE = 10_000_000
+#: Rows per writing task, and so most rows per file: removing repeats among them takes some hundred megabytes of memory.
+ROWS_PER_FILE = 250_000
 
 
-def _bucket(staged: DataFrame, writers: Column) -> Column:
-    """A hash bucket of the row's nine staged values below ``writers``; equal rows share a bucket."""
-    return F.pmod(row_hash(staged, EVENT_COLUMNS), writers).cast("int")
+def _clustered(staged: DataFrame, files_per_day: int | None, tasks: int) -> DataFrame:
+    """Distinct staged rows, clustered by day for the partitioned write.
 
-
-def _writers_per_day(staged: DataFrame, rows_per_file: int) -> Column:
-    """The number of writers for each row's day: its day's rows over ``rows_per_file``, at least one.
-
-    The per-day row counts come from one pass over the time column; there is
-    one count per calendar day in the data, so they enter the plan as a map
-    literal. A day holding a third of all rows gets a third of the writers.
-    """
-    def writers(rows: int) -> int:
-        return max(1, -(-rows // rows_per_file))
-
-    counts = staged.groupBy(event_day("eventTime").alias("day")).agg(F.count(F.lit(1)).alias("rows")).collect()
-    known = [(r["day"], writers(r["rows"])) for r in counts if r["day"] is not None]
-    undated = max([writers(r["rows"]) for r in counts if r["day"] is None], default=1)
-    day = event_day("eventTime")
-    if not known:
-        return F.lit(undated)
-    lookup = F.create_map(*[F.lit(v) for d, w in known for v in (d, w)])
-    return F.when(day.isNull(), F.lit(undated)).otherwise(F.coalesce(F.try_element_at(lookup, day), F.lit(1)))
-
-
-def _clustered(staged: DataFrame, files_per_day: int | None, rows_per_file: int) -> DataFrame:
-    """Distinct staged rows, clustered by (day, bucket) for the partitioned write.
-
-    The deduplication groups by the nine columns plus the day and bucket, which
-    are functions of them; hash-partitioning on (day, bucket) satisfies that
-    grouping, so one shuffle both removes repeats and clusters rows by day.
-    Each day gets ``files_per_day`` buckets, or, by default, as many as its
-    row count needs at ``rows_per_file`` rows per file.
+    The deduplication groups by the nine columns plus the day and a hash of the
+    row, which are functions of them. Dealing rows out by ranges of (day, hash)
+    satisfies that grouping, so one shuffle both removes repeats and clusters
+    rows by day. The ranges hold about equally many rows, however busy a day is.
+    With ``files_per_day`` each day is dealt to so many tasks instead.
     """
-    writers = F.lit(files_per_day) if files_per_day else _writers_per_day(staged, rows_per_file)
-    keyed = staged.withColumns(
-        {PARTITION_COLUMN: event_day("eventTime"), "_bucket": _bucket(staged, writers)}
-    )
-    return keyed.repartition(PARTITION_COLUMN, "_bucket").distinct().drop("_bucket", PARTITION_COLUMN)
+    keyed = staged.withColumns({PARTITION_COLUMN: event_day("eventTime"), "_hash": row_hash(staged, EVENT_COLUMNS)})
+    if files_per_day:
+        dealt = keyed.withColumn("_hash", F.pmod("_hash", F.lit(files_per_day))).repartition(PARTITION_COLUMN, "_hash")
+    else:
+        dealt = keyed.repartitionByRange(tasks, PARTITION_COLUMN, "_hash")
+    return dealt.distinct().drop("_hash", PARTITION_COLUMN)
 
 
 def _write(rows: DataFrame, path: str, mode: str) -> None:
@@ -122,11 +97,12 @@ def write_clean_table(raw: DataFrame, path: str, files_per_day: int | None = Non
     Missing values are filled with ``defaults`` (column to value), by default the job's own.
 
     Each day is written by ``files_per_day`` tasks, or by default by as many
-    as its rows need at ``rows_per_file`` per file, so busy days do not make
+    as its rows need at about ``rows_per_file`` per task, so busy days do not make
     large files or slow tasks. Overwriting makes a rerun after a stop leave
     neither partial nor doubled rows.
     """
-    rows = clean_for_storage(_clustered(stage_events(raw), files_per_day, rows_per_file), defaults)
+    tasks = 1 if files_per_day else max(1, -(-raw.count() // rows_per_file))
+    rows = clean_for_storage(_clustered(stage_events(raw), files_per_day, tasks), defaults)
     _write(rows, path, "overwrite")
     noted = raw.sparkSession.createDataFrame([(json.dumps(FILL_DEFAULTS if defaults is None else defaults),)], "fills string")
     noted.write.mode("overwrite").text(os.path.join(path, FILLS))
@@ -164,6 +140,12 @@ def _staged_identity(stored: DataFrame) -> DataFrame:
     return stored.withColumns({c: F.when(~F.col(flag), F.col(c)) for flag, c in LINEAGE.items()})
 
 
+def _with_marks(staged: DataFrame) -> DataFrame:
+    """Two 64-bit hashes beside each row, of its nine staged values and of which are null; they stand for the row in joins."""
+    nulls = [F.col(c).isNull() for c in EVENT_COLUMNS]
+    return staged.withColumns({f"_mark{i}": row_hash(staged, EVENT_COLUMNS, F.lit(i), *nulls) for i in (1, 2)})
+
+
 def _null_safe_match(left: str, right: str, columns: list[str]) -> Column:
     """Equality of two aliased sides on every column, nulls equal."""
     cond = None
@@ -185,9 +167,7 @@ def new_clean_rows(spark: SparkSession, staged: DataFrame, path: str) -> DataFra
         return candidates
     # Materialise the candidates once in the shared folder: the list of days
     # and the anti-join then read the same rows, and the lineage is cut.
-    shared_dir(spark)
-    candidates = candidates.checkpoint(eager=True)
-    return _anti_join_stored(spark, candidates, path, fills)
+    return _anti_join_stored(spark, written_once(candidates, "merge_candidates"), path, fills)
 
 
 def not_yet_stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -203,12 +183,11 @@ def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str, fil
     keep = part.isin(known) if known else F.lit(False)
     if any(d is None for d in days):
         keep = keep | part.isNull()
-    existing = _staged_identity(stored.where(keep)).select(*EVENT_COLUMNS, PARTITION_COLUMN)
-    probe = _staged_identity(candidates).select(*EVENT_COLUMNS, PARTITION_COLUMN)
-    keys = EVENT_COLUMNS + [PARTITION_COLUMN]
-    fresh = probe.alias("p").join(existing.alias("e"), _null_safe_match("p", "e", keys), "left_anti")
+    # The stored rows are many, so only their marks are shuffled.
+    existing = _with_marks(_staged_identity(stored.where(keep))).select("_mark1", "_mark2")
+    fresh = _with_marks(_staged_identity(candidates)).join(existing, ["_mark1", "_mark2"], "left_anti").select(*EVENT_COLUMNS)
     # Restore the filled values of the surviving candidates.
-    return clean_for_storage(fresh.drop(PARTITION_COLUMN), fills)
+    return clean_for_storage(fresh, fills)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -225,9 +204,8 @@ def merge_events(spark: SparkSession, raw: DataFrame, path: str) -> int:
     delivery, adds nothing; any other valid row is added whatever its day.
     Repeating the merge is a no-op.
     """
-    shared_dir(spark)
     # Written once and counted there: a session that has observed a query can no longer apply MLlib's regressions.
-    fresh = new_clean_rows(spark, stage_events(raw), path).checkpoint()
+    fresh = written_once(new_clean_rows(spark, stage_events(raw), path), "merge_new_rows")
     _write(fresh, path, "append")
     return fresh.count()
 
