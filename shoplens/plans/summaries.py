@@ -27,8 +27,8 @@ from shoplens.plans.clean_table import PARTITION_COLUMN, merge_events, read_stor
 
 #: Size of a price sketch: with it a quartile's rank is off by about 0.2 % of the events.
 SKETCH_SIZE = 2_000
-#: Files, and so tasks, per day of the session summaries.
-FILES_PER_DAY = 4
+#: Events per task that summarises sessions.
+EVENTS_PER_TASK = 500_000
 
 
 def daily_prices(stored: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
@@ -39,20 +39,22 @@ def daily_prices(stored: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame
     )
 
 
-def daily_sessions(stored: DataFrame, files_per_day: int = FILES_PER_DAY) -> DataFrame:
+def daily_sessions(stored: DataFrame, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """Per day and session: ``first_view``, ``first_cart``, ``cart_after_view`` (the first at or after that view)
     and ``last_purchase``. Events without a session or time are left out."""
     kind, time = F.col("eventType"), F.col("eventTime")
     events = stored.where("userSession is not null and eventTime is not null").select(PARTITION_COLUMN, "userSession", "eventType", "eventTime")
-    dealt = events.withColumn("_file", F.pmod(F.xxhash64("userSession"), F.lit(files_per_day))).repartition(PARTITION_COLUMN, "_file")
-    keys = [PARTITION_COLUMN, "_file", "userSession"]
+    # Ranges of (day, hash) hold about equally many events, however busy a day is, and keep a day in few files.
+    tasks = max(1, -(-stored.count() // events_per_task))
+    dealt = events.withColumn("_hash", F.xxhash64("userSession")).repartitionByRange(tasks, PARTITION_COLUMN, "_hash")
+    keys = [PARTITION_COLUMN, "_hash", "userSession"]
     viewed = dealt.withColumn("_view", F.min(F.when(kind == "view", time)).over(Window.partitionBy(*keys)))
     return viewed.groupBy(*keys).agg(
         F.min("_view").alias("first_view"),
         F.min(F.when(kind == "cart", time)).alias("first_cart"),
         F.min(F.when((kind == "cart") & (time >= F.col("_view")), time)).alias("cart_after_view"),
         F.max(F.when(kind == "purchase", time)).alias("last_purchase"),
-    ).drop("_file")
+    ).drop("_hash")
 
 
 def refresh_summaries(spark: SparkSession, table_path: str, folder: str, days: Iterable[date | None] | None = None) -> None:
