@@ -25,11 +25,15 @@ from shoplens.operators.cleaning import (
     filled_columns,
     cast_columns,
     rename_columns,
+    row_hash,
     trim_strings,
     valid_event_condition_on,
 )
 from shoplens.schema import EVENT_COLUMNS, REQUIRED_RAW_COLUMNS
 
+#: Rows that one task compares whole, in some hundred megabytes of memory.
+ROWS_PER_TASK = 250_000
+
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row: per column, the rows where it is null (or the empty string, for text)."""
@@ -138,8 +142,8 @@ def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
     """Rows left after each cleaning stage: raw, staged, deduplicated, clean.
 
     One scan and one shuffle: every raw row is typed and flagged for its
-    required fields, grouped by its staged values (partial aggregation folds
-    repeats inside each task), and the four counts are sums over the groups.
+    required fields, dealt by a hash of its values to as many tasks as the rows
+    need, grouped there, and the four counts are sums over the groups.
     """
     has_keys = None
     for name in REQUIRED_RAW_COLUMNS:
@@ -152,7 +156,9 @@ def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
         .transform(trim_strings, STRING_COLUMNS)
         .select(*EVENT_COLUMNS, "_has_keys")
     )
-    groups = typed.groupBy(*EVENT_COLUMNS, "_has_keys").agg(F.count(F.lit(1)).alias("_copies"))
+    tasks = raw.count() // ROWS_PER_TASK + 1
+    dealt = typed.withColumn("_hash", row_hash(typed)).repartition(tasks, "_hash")
+    groups = dealt.groupBy(*EVENT_COLUMNS, "_has_keys", "_hash").agg(F.count(F.lit(1)).alias("_copies"))
     valid = valid_event_condition_on(filled_columns(groups))
     totals = groups.agg(
         F.sum("_copies").alias("raw"),
