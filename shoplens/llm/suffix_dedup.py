@@ -8,11 +8,11 @@ first dealt out by content, and only those that can repeat are sorted.
 * Each string's anchor is the smallest hash among its short substrings. Equal
   strings have equal anchors, and neighbouring strings mostly share theirs.
 * Text is cut where the anchor changes. Pieces whose anchor no other text has are
-  left out. A text whose pieces with an anchor equal those of the oldest text
-  that has it loses them.
-* Only pieces that differ from the oldest text's although they share an anchor,
-  as at the ends of a repeated passage, are moved, and with them the oldest
-  text's. They meet in one task, each distinct piece once.
+  left out. A text whose pieces with an anchor equal those of an older text
+  loses them.
+* Where texts share an anchor but differ in its pieces, as at the ends of a
+  repeated passage, the oldest text with each of these pieces sends them to one
+  task.
 * There the suffixes are sorted by the difference cover modulo 3: triples at two
   of three positions are sorted and named, the string of names is sorted by the
   same method, the remaining suffixes are merged in, and neighbours in the
@@ -32,12 +32,13 @@ from pyspark.sql import functions as F
 from shoplens.llm.columns import whole_text
 
 LENGTH = 50
-ANCHOR_BYTES = 16
+#: Fewer would be shared by chance ever more often as a corpus grows; more would make more anchors.
+ANCHOR_BYTES = 20
 #: Bytes whose suffixes are sorted together; all pieces with one anchor always are.
 CHUNK_BYTES = 1_000_000
-#: Pieces among which copies are combined before they move.
-COMBINED_PIECES = 100_000
-#: Where more texts than this have an anchor, each of its strings is dealt out by its own hash.
+#: Anchors are listed by bucket, this many at a time in each task.
+BUCKETS, LISTED_ANCHORS = 4096, 500_000
+#: Where more texts than this send pieces with one anchor, each of their strings is dealt out by its own hash.
 BUSY_TEXTS = 20_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -94,7 +95,7 @@ def string_anchors(data: np.ndarray) -> np.ndarray:
     if len(data) < LENGTH:
         return np.empty(0, np.uint64)
     words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    least = (words[:-8] * MULTIPLIERS[0]) ^ (words[8:] * MULTIPLIERS[1])
+    least = (words[:-12] * MULTIPLIERS[0]) ^ (words[12:] * MULTIPLIERS[1]) ^ (words[6:-6] * MULTIPLIERS[2])
     least = (least ^ (least >> np.uint64(29))) * MULTIPLIERS[2]
     least ^= least >> np.uint64(32)
     reach, places = 1, LENGTH - ANCHOR_BYTES + 1
@@ -128,50 +129,71 @@ def _piece_hashes(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np
     return (sums[ends] - sums[firsts]) * np.cumprod(back)[firsts] + (ends - firsts).astype(np.uint64)
 
 
+LISTED = "bucket int, anchor array<long>, hash array<long>, id array<long>"
+
+
 def _list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct anchors, each with one hash of all the text's pieces that have it."""
+    """Each text's distinct anchors, each with one hash of all the text's pieces that have it, by bucket of anchors.
+
+    A row per bucket moves fewer bytes than one per anchor.
+    """
+
+    def listed(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        anchors, hashes = np.concatenate(found, axis=1)
+        texts = np.repeat(np.array(ids, np.int64), [f.shape[1] for f in found])
+        buckets = (anchors % np.uint64(BUCKETS)).astype(np.int32)
+        order = np.argsort(buckets, kind="stable")
+        filled, starts = np.unique(buckets[order], return_index=True)
+        offsets = pa.array([*starts.tolist(), len(order)], pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, c[order].view(np.int64)) for c in (anchors, hashes, texts)]
+        return pa.RecordBatch.from_arrays([pa.array(filled), *lists], names=["bucket", "anchor", "hash", "id"])
+
+    ids, found, size = [], [], 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 1_000):
-            part, found = batch.slice(at, 1_000), [np.empty((2, 0), np.uint64)]
-            for text in part.column("text"):
-                data = _bytes(text.as_buffer())
-                if len(data) >= LENGTH:
-                    anchors = string_anchors(data)
-                    firsts, lasts = _runs(anchors)
-                    order = np.argsort(anchors[firsts])
-                    sorted_anchors = anchors[firsts][order]
-                    starts = np.flatnonzero(np.concatenate([[True], sorted_anchors[1:] != sorted_anchors[:-1]]))
-                    hashes = np.add.reduceat(_piece_hashes(data, firsts, lasts)[order], starts)
-                    found.append(np.array([sorted_anchors[starts], hashes]))
-                else:
-                    found.append(found[0])
-            ids = np.repeat(part.column("id").to_numpy(), [f.shape[1] for f in found[1:]])
-            anchors, hashes = np.concatenate(found, axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(hashes), pa.array(ids)], names=["anchor", "hash", "id"])
-
-
-PIECES = "anchor long, piece binary, id long, start int"
+        for text_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            data = _bytes(text.as_buffer())
+            if len(data) < LENGTH:
+                continue
+            anchors = string_anchors(data)
+            firsts, lasts = _runs(anchors)
+            order = np.argsort(anchors[firsts])
+            sorted_anchors = anchors[firsts][order]
+            starts = np.flatnonzero(np.concatenate([[True], sorted_anchors[1:] != sorted_anchors[:-1]]))
+            hashes = np.add.reduceat(_piece_hashes(data, firsts, lasts)[order], starts)
+            ids.append(text_id)
+            found.append(np.array([sorted_anchors[starts], hashes]))
+            size += len(starts)
+            if size >= LISTED_ANCHORS:
+                yield listed(ids, found)
+                ids, found, size = [], [], 0
+    if found:
+        yield listed(ids, found)
+
+
+PIECES = "anchor long, piece binary, id long, starts array<int>"
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of each text whose anchors other texts have with other pieces."""
+    """The pieces of each text's ``differing`` anchors, each distinct one with all its places in the text."""
 
     def pieces(row: dict) -> Iterator[tuple]:
         text, anchors = row["text"], string_anchors(_bytes(row["text"]))
         firsts, lasts = _runs(anchors)
         found = anchors[firsts].view(np.int64)
-        busy = np.isin(found, row["busy"])
-        for run in np.flatnonzero(np.isin(found, row["differing"])):
-            first, last = int(firsts[run]), int(lasts[run])
-            if not busy[run]:
-                yield int(found[run]), text[first : last + LENGTH], row["id"], first
+        runs = np.flatnonzero(np.isin(found, row["differing"]))
+        places = {}
+        busy = np.isin(found[runs], row["busy"]).tolist()
+        for anchor, first, last, split in zip(found[runs].tolist(), firsts[runs].tolist(), lasts[runs].tolist(), busy):
+            if not split:
+                places.setdefault((anchor, text[first : last + LENGTH]), []).append(first)
                 continue
             for start in range(first, last + 1):
                 string = text[start : start + LENGTH]
                 own = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
-                yield own, string, row["id"], start
+                places.setdefault((own, string), []).append(start)
+        return ((*piece, row["id"], starts) for piece, starts in places.items())
 
-    types = [pa.int64(), pa.binary(), pa.int64(), pa.int32()]
+    types = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int32())]
     names = [field.split(" ")[0] for field in PIECES.split(", ")]
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
@@ -180,32 +202,13 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
-def _cut_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same pieces with their ``oldest`` and ``newest`` text; copies in texts that lie together are combined before they move."""
-
-    def combined(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(held).group_by(["anchor", "piece"]).aggregate([("id", "min"), ("id", "max")])
-        columns = found.select(["anchor", "piece", "id_min", "id_max"])
-        return iter(columns.rename_columns(["anchor", "piece", "oldest", "newest"]).to_batches())
-
-    held, size = [], 0
-    for batch in _cut(batches):
-        held.append(batch)
-        size += batch.num_rows
-        if size >= COMBINED_PIECES:
-            yield from combined(held)
-            held, size = [], 0
-    if held:
-        yield from combined(held)
-
-
 def _spans(marked: np.ndarray) -> np.ndarray:
     """Start and end of each run of true values."""
     return np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8))).reshape(-1, 2)
 
 
-def _older_strings(pieces: list[bytes], firsts: np.ndarray) -> Iterator[list[dict[str, int]]]:
-    """Per piece, the bytes of it in strings that a piece of an earlier document has too."""
+def _older_strings(pieces: list[bytes], firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes in strings that a piece of an earlier document has too: numbers of pieces, each with a span in it."""
     sizes = np.array(list(map(len, pieces)))
     data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum(sizes)
@@ -221,38 +224,40 @@ def _older_strings(pieces: list[bytes], firsts: np.ndarray) -> Iterator[list[dic
     least = np.repeat(np.minimum.reduceat(firsts[owner[order]], starts), np.diff([*starts, len(order)]))
     older = np.zeros(len(data), bool)
     older[order] = least < firsts[owner[order]]
-    for end, size in zip(ends, sizes):
-        yield [{"from": int(a), "to": int(b) + LENGTH - 1} for a, b in _spans(older[end - size : end])]
+    # No string starts in the last bytes of a piece, so that a run of starts lies in one piece.
+    spans = _spans(older)
+    owners = owner[spans[:, 0]]
+    return owners, spans - (ends - sizes)[owners, None] + [0, LENGTH - 1]
 
 
 def _judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorts the suffixes of a partition's pieces in chunks that keep anchors whole.
+    """The spans that texts lose, by sorting the suffixes of a partition's pieces in chunks that keep anchors whole.
 
-    The rows arrive by anchor, piece and age, so that the first of equal pieces is the oldest.
-    Pieces from which no text loses anything give no row.
+    The rows arrive by anchor, piece and id. So the first of equal pieces is the oldest, and the others are lost.
     """
-    span = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
 
-    def judged(rows: list[tuple]) -> pa.RecordBatch:
-        _, _, pieces, firsts, _ = zip(*rows)
-        judgements = zip(rows, _older_strings(list(pieces), np.array(firsts)))
-        losing = [(piece_id, oldest, parts) for (piece_id, _, _, oldest, newest), parts in judgements if parts or newest > oldest]
-        columns = [pa.array([row[i] for row in losing], kind) for i, kind in enumerate([pa.int64(), pa.int64(), span])]
-        return pa.RecordBatch.from_arrays(columns, names=["piece_id", "oldest", "parts"])
+    def judged(rows: list[tuple], copies: list[tuple]) -> pa.RecordBatch:
+        _, pieces, ids, _ = zip(*rows)
+        owners, spans = _older_strings(list(pieces), np.array(ids))
+        lost = [(row[2], start, start + len(row[1])) for row in copies for start in row[3]]
+        for owner, (a, b) in zip(owners.tolist(), spans.tolist()):
+            lost.extend((ids[owner], start + a, start + b) for start in rows[owner][3])
+        columns = [pa.array(c, t) for c, t in zip(zip(*lost), (pa.int64(), pa.int32(), pa.int32()))]
+        return pa.RecordBatch.from_arrays(columns or [pa.array([], pa.int64()), *[pa.array([], pa.int32())] * 2], names=["id", "from", "to"])
 
-    held, size = [], 0
+    held, copies, size = [], [], 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("piece_id", "anchor", "piece", "oldest", "newest"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "piece", "id", "starts"))):
             if held and row[:2] == held[-1][:2]:
-                held[-1] = (*held[-1][:4], max(held[-1][4], row[4]))
+                copies.append(row)
                 continue
-            if size > CHUNK_BYTES and row[1] != held[-1][1]:
-                yield judged(held)
-                held, size = [], 0
+            if size > CHUNK_BYTES and row[0] != held[-1][0]:
+                yield judged(held, copies)
+                held, copies, size = [], [], 0
             held.append(row)
-            size += len(row[2])
+            size += len(row[1])
     if held:
-        yield judged(held)
+        yield judged(held, copies)
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,39 +308,32 @@ def repeated_passages(
     copies = hashes.join(firsts, ["a", "b"]).where("id > first").select("id")
     texts = units.join(copies, "id", "left_anti")
 
-    # A window reads the listing once, where a join with its own aggregate would make it twice. It holds one
-    # short row per text for an anchor, and spills.
-    listed = texts.mapInArrow(_list_pieces, "anchor long, hash long, id long")
-    having = Window.partitionBy("anchor")
-    met = listed.select(
+    # Windows read the listing once, where a join with its own aggregate would make it twice. They hold one
+    # short row per text for an anchor, and spill.
+    buckets = texts.mapInArrow(_list_pieces, LISTED).repartition("bucket")
+    listed = buckets.select("bucket", F.inline(F.arrays_zip("anchor", "hash", "id")))
+    having = Window.partitionBy("bucket", "anchor")
+    older = F.lag("hash").over(having.orderBy("hash", "id"))
+    met = listed.select("bucket", "id", "anchor", "hash", older.eqNullSafe(F.col("hash")).alias("repeated")).select(
         "id",
         "anchor",
-        (F.col("id") > F.min("id").over(having)).alias("later"),
-        (F.col("hash") == F.min_by("hash", "id").over(having)).alias("same"),
+        "repeated",
         (F.min("hash").over(having) != F.max("hash").over(having)).alias("varied"),
-        (F.count("*").over(having) > busy_texts).alias("busy"),
+        (F.count_if(~F.col("repeated")).over(having) > busy_texts).alias("busy"),
     )
-    anchor, repeated = F.col("anchor"), F.col("later") & F.col("same")
-    shared = met.where(F.col("varied") | F.col("later")).groupBy("id").agg(
-        F.collect_set(F.when(repeated, anchor)).alias("repeated"),
-        F.collect_set(F.when(~repeated, anchor)).alias("differing"),
-        F.collect_set(F.when(~repeated & F.col("busy"), anchor)).alias("busy"),
+    # Few anchors of a text lie together, so that lists made before the shuffle would only take more room.
+    marks = met.where(F.col("varied") | F.col("repeated")).select("id", "anchor", "repeated", "busy").repartition("id")
+    anchor, repeated = F.col("anchor"), F.col("repeated")
+    shared = marks.groupBy("id").agg(
+        F.collect_list(F.when(repeated, anchor)).alias("repeated"),
+        F.collect_list(F.when(~repeated, anchor)).alias("differing"),
+        F.collect_list(F.when(~repeated & F.col("busy"), anchor)).alias("busy"),
     )
     marked = texts.join(shared, "id", "left")
-    # All passes over the texts read all columns, so that Spark makes the marks once.
-    pieces = marked.mapInArrow(_cut, PIECES).withColumn("piece_id", F.xxhash64("piece"))
-
-    distinct = marked.mapInArrow(_cut_once, "anchor long, piece binary, oldest long, newest long")
-    # Named after the shuffle, which then moves less.
-    by_anchor = distinct.repartition("anchor").withColumn("piece_id", F.xxhash64("piece")).sortWithinPartitions("anchor", "piece_id", "oldest")
-    judged = by_anchor.mapInArrow(_judge, "piece_id long, oldest long, parts array<struct<from:int,to:int>>")
-    whole = F.array(F.struct(F.lit(0).alias("from"), F.col("size").alias("to")))
-    places = pieces.select("piece_id", "id", "start", F.octet_length("piece").alias("size"))
-    gone = places.join(judged, "piece_id").select(
-        "id", "start", F.inline(F.when(F.col("id") > F.col("oldest"), whole).otherwise(F.col("parts")))
-    )
-    span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    spans = gone.groupBy("id").agg(F.collect_list(span).alias("spans"))
+    # Both passes over the texts read all columns, so that Spark makes the marks once.
+    pieces = marked.mapInArrow(_cut, PIECES).repartition("anchor").sortWithinPartitions("anchor", "piece", "id")
+    lost = pieces.mapInArrow(_judge, "id long, from int, to int")
+    spans = lost.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     return marked.join(spans, "id", "left").mapInArrow(
         _remove, "id long, removed array<struct<from:int,to:int>>, kept binary"
     )
