@@ -105,30 +105,36 @@ def stage_events(raw: DataFrame) -> DataFrame:
 def row_hash(df: DataFrame, columns: list[str] | None = None, *before: Column) -> Column:
     """A 64-bit hash of a row's values over ``columns`` (all by default); equal rows hash alike.
 
-    ``before`` is hashed first. A null leaves the hash as it is.
+    ``before`` is hashed first. A null alone leaves a hash as it is, so each value is followed by its
+    column's number: rows that hold the same values in other columns differ.
 
     Float values are normalised first (-0.0 as 0.0, NaN as null), as Spark
     does for grouping keys, so rows that grouping treats as equal share a hash.
     """
     types = dict(df.dtypes)
     values = []
-    for c in columns or df.columns:
+    for number, c in enumerate(columns or df.columns):
         if types[c] in ("float", "double"):
             values.append(F.when(~F.isnan(F.col(c)), F.col(c) + F.lit(0.0)))
         else:
             values.append(F.col(c))
+        values.append(F.lit(number))
     return F.xxhash64(*before, *values)
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, hash_col: str | None = None) -> DataFrame:
     """One row per distinct row over all columns; nulls compare equal.
 
+    ``hash_col`` names a column of ``df`` that already holds a hash of the row.
+
     Rows are shuffled by a hash of the whole row and deduplicated after the
     shuffle. Repeats are a small share of an export, so combining them before
     the shuffle would save little data and cost a hash table over every row
     in the reading tasks; and hashing whole rows keeps a hot product or user
     from making a hot task.
     """
+    if hash_col:
+        return df.repartition(hash_col).distinct()
     return df.withColumn("_row_hash", row_hash(df)).repartition("_row_hash").distinct().drop("_row_hash")
 
 
@@ -209,6 +215,19 @@ def clean_raw(raw: DataFrame, defaults: dict | None = None) -> DataFrame:
     return clean_events(stage_events(raw), defaults)
 
 
+def clean_columns(raw: DataFrame, columns: list[str | Column], defaults: dict | None = None) -> DataFrame:
+    """The given columns of the clean table, still a row per clean event.
+
+    Rows count as repeats if all nine staged values are equal, as for the whole
+    table. Only a 64-bit hash of those values is shuffled beside the columns.
+    """
+    staged = stage_events(raw)
+    marked = staged.withColumn("_row_hash", row_hash(staged))
+    # Equal rows are all valid or all not, so the test can come first.
+    valid = marked.transform(fill_defaults, defaults).transform(filter_valid_events)
+    return valid.select("_row_hash", *columns).transform(drop_duplicate_rows, "_row_hash").drop("_row_hash")
+
+
 def stage_text(text: DataFrame) -> DataFrame:
     """Text export to typed staged events, without repeats removed or filling: trims, then casts."""
     return text.select(*EVENT_COLUMNS).transform(trim_strings, EVENT_COLUMNS).transform(cast_columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoplens.operators import cleaning, distributions, profile, rankings, sessions
 from shoplens.sources import read_event_export, read_shop_events
@@ -26,14 +26,16 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_raw(read_shop_events(spark, data_dir))
 
 
-def clean_events_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def clean_events_once(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     """The given columns (default: all) of the clean events, materialised once in the shared folder, for operators that
     read their input more than once: the deduplication shuffle then runs once,
     and the lineage is cut."""
     from shoplens.storage import shared_dir
 
     shared_dir(spark)
-    return clean_events(spark, data_dir).select(*(columns or "*")).checkpoint(eager=True)
+    raw = read_shop_events(spark, data_dir)
+    events = cleaning.clean_columns(raw, list(columns)) if columns else cleaning.clean_raw(raw)
+    return events.checkpoint(eager=True)
 
 
 def _filled_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,13 +530,14 @@ def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.plans import recommendations
 
-    return recommendations.related_products(clean_events_once(spark, data_dir, "userSession", "productId"))
+    return recommendations.related_products(clean_events_once(spark, data_dir, recommendations.session_hash(), "productId"))
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.plans import recommendations
 
-    return recommendations.user_recommendations(clean_events_once(spark, data_dir, "userId", "userSession", "productId"))
+    columns = ["userId", recommendations.session_hash(), "productId"]
+    return recommendations.user_recommendations(clean_events_once(spark, data_dir, *columns))
 
 
 def predict_cart_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import event_hour
-from shoplens.storage import shared_dir
+from shoplens.storage import shared_dir, written_once
 
 
 def _best(rows: DataFrame, of: str, n: int, *order: Column) -> DataFrame:
@@ -16,6 +16,12 @@ def _best(rows: DataFrame, of: str, n: int, *order: Column) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(of).orderBy(*order))).where(F.col("rank") <= n)
 
 
+def session_hash() -> Column:
+    """A 64-bit hash of each event's session under the same name, null without one; it stands for the session's longer text."""
+    session = F.col("userSession")
+    return F.when(session.isNotNull(), F.xxhash64(session)).alias("userSession")
+
+
 def related_products(events: DataFrame, k: int = 10) -> DataFrame:
     """For every product, the ``k`` others that share the largest part of their sessions with it.
 
@@ -25,21 +31,23 @@ def related_products(events: DataFrame, k: int = 10) -> DataFrame:
     each two groups in it, all of which are true relations.
     """
     shared_dir(events.sparkSession)
-    seen = events.where(F.col("userSession").isNotNull()).select("userSession", "productId").distinct()
+    seen = events.where(F.col("userSession").isNotNull()).select(session_hash().alias("session"), "productId").distinct()
     same_sessions = ["sessions", "mark", "mark2"]
     products = seen.groupBy("productId").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.bit_xor(F.xxhash64("userSession")).alias("mark"),
-        F.bit_xor(F.xxhash64(F.lit(1), "userSession")).alias("mark2"),
+        F.bit_xor("session").alias("mark"),
+        F.bit_xor(F.xxhash64("session")).alias("mark2"),
     )
     groups = products.groupBy(*same_sessions).agg(F.min("productId").alias("group"))
     members = products.join(groups, same_sessions).select("group", "productId", "sessions").checkpoint()
 
-    present = seen.join(members.where("productId = group"), "productId").select("userSession", "group", "sessions")
-    others = present.select("userSession", F.col("group").alias("other"), F.col("sessions").alias("other_sessions"))
-    pairs = present.join(others, "userSession").where("group < other").groupBy("group", "other").agg(
+    present = seen.join(members.where("productId = group"), "productId").select("session", "group", "sessions")
+    # Both sides have the same plan, so Spark shuffles them once.
+    pairs = present.alias("a").join(present.alias("b"), "session").where("a.group < b.group").groupBy(
+        F.col("a.group").alias("group"), F.col("b.group").alias("other")
+    ).agg(
         F.count(F.lit(1)).alias("shared_sessions"),
-        (F.any_value("sessions") + F.any_value("other_sessions")).alias("total"),
+        F.max(F.col("a.sessions") + F.col("b.sessions")).alias("total"),
     ).select("group", "other", "shared_sessions", (F.col("shared_sessions") / (F.col("total") - F.col("shared_sessions"))).alias("similarity"))
     both_ways = pairs.union(pairs.select("other", "group", "shared_sessions", "similarity"))
 
@@ -58,17 +66,38 @@ def related_products(events: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def user_recommendations(events: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
+#: So many of a product's closest relations are suggested to all its users; the others only where they can matter.
+FIRST_RELATIONS = 2
+
+
+def user_recommendations(events: DataFrame, n: int = 10, k: int = 10, first: int = FIRST_RELATIONS) -> DataFrame:
     """For every user, up to ``n`` products new to them that are related to products they handled.
 
     ``becauseOf`` is the handled product that is most similar to the recommended one.
+
+    A user has far more suggestions than recommendations. So the ``first``
+    relations of each handled product are ranked before the others. Of those,
+    only suggestions that come before a user's ``n``-th so far are looked at.
     """
     own = events.select("userId", "productId").distinct()
-    related = related_products(events, k).select("productId", "relatedProductId", "similarity")
-    reason = F.max(F.struct("similarity", (-F.col("productId")).alias("reason")))  # the smallest product on a tie
-    suggested = own.join(related, "productId").groupBy("userId", F.col("relatedProductId").alias("candidate")).agg(reason.alias("best"))
-    new = suggested.join(own.withColumnRenamed("productId", "candidate"), ["userId", "candidate"], "left_anti")
-    return _best(new, "userId", n, F.desc("best.similarity"), F.asc("candidate")).select(
+    related = written_once(related_products(events, k).select("productId", "rank", "relatedProductId", "similarity"), "related_products")
+    handled = own.withColumnRenamed("productId", "candidate")
+    order = F.desc("best.similarity"), F.asc("candidate")
+
+    def suggested(to: DataFrame, relations: DataFrame) -> DataFrame:
+        best = F.struct("similarity", (-F.col("productId")).alias("reason"))  # the smallest product on a tie
+        return to.join(relations.drop("rank").withColumnRenamed("relatedProductId", "candidate"), "productId").withColumn("best", best)
+
+    def ranked(suggestions: DataFrame) -> DataFrame:
+        new = suggestions.groupBy("userId", "candidate").agg(F.max("best").alias("best"))
+        return _best(new.join(handled, ["userId", "candidate"], "left_anti"), "userId", n, *order)
+
+    closest = written_once(ranked(suggested(own, related.where(F.col("rank") <= first))), "closest_suggestions")
+    last = closest.where(F.col("rank") == n).select("userId", F.col("best.similarity").alias("least"), F.col("candidate").alias("last"))
+    matters = "least is null or similarity > least or similarity = least and candidate <= last"
+    others = suggested(own.join(last, "userId", "left"), related.where(F.col("rank") > first)).where(matters)
+    columns = ["userId", "candidate", "best"]
+    return ranked(closest.select(columns).union(others.select(columns))).select(
         "userId",
         "rank",
         F.col("candidate").alias("productId"),

@@ -106,3 +106,16 @@ def test_empty_input(spark):
     assert profile.record_count(clean).first()["count"] == 0
     assert rankings.top_brands(clean).count() == 0
     assert profile.price_summary(clean).first()["count"] == 0
+
+
+def test_chosen_columns_keep_a_row_per_clean_event(spark):
+    # Made-up events: a repeat, and two that hold the same values with nulls in other places.
+    time = "2019-11-01 10:00:00 UTC"
+    made = [(time, "view", 1, 5, "a", "b", 9.0, 7, "s"), (time, "view", 1, 5, "a", "b", 9.0, 7, "s"),
+            (time, "view", 1, 5, "x", None, 9.0, 7, "s"), (time, "view", 1, 5, None, "x", 9.0, 7, "s")]
+    for raw in (raw_frame(spark), raw_frame(spark, made)):
+        columns = ["userId", "userSession"]
+        found = cleaning.clean_columns(raw, columns)
+        assert found.columns == columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, cleaning.clean_raw(raw).select(columns).collect()))
+    assert cleaning.clean_columns(raw_frame(spark, made), ["userId"]).count() == 3

@@ -33,6 +33,25 @@ def test_user_recommendations(spark):
     assert rows(recommendations.user_recommendations(events)) == [(2, 1, 3, 0.5, 1), (5, 1, 1, 0.5, 3), (5, 2, 2, 0.5, 3)]
 
 
+def test_recommendations_do_not_depend_on_how_many_relations_come_first(spark):
+    # Made-up visits: 30 users share 12 products in many combinations, so lists overlap and many scores tie.
+    events = seen(spark, {(f"s{u}", u % 17): [p for p in range(1, 13) if (u * p + p * p) % 7 < 3] for u in range(1, 31)})
+    whole = rows(recommendations.user_recommendations(events, n=3, k=6, first=6))
+    assert len(whole) > 20
+    assert rows(recommendations.user_recommendations(events, n=3, k=6, first=1)) == whole
+    own = {(r.userId, r.productId) for r in events.collect()}
+    related = recommendations.related_products(events, 6).collect()
+    expected = []
+    for user in sorted({u for u, _ in own}):
+        best = {}
+        for r in related:
+            if (user, r.productId) in own and (user, r.relatedProductId) not in own:
+                best[r.relatedProductId] = max(best.get(r.relatedProductId, (0, 0)), (r.similarity, -r.productId))
+        ranked = sorted(best.items(), key=lambda c: (-c[1][0], c[0]))[:3]
+        expected += [(user, i, p, score, -reason) for i, (p, (score, reason)) in enumerate(ranked, 1)]
+    assert sorted(whole) == expected
+
+
 def test_cart_sessions_look_only_at_what_came_before(spark):
     events = clean(spark, [
         (at(1, 1), "view", 1, 5.0, 1, "a"), (at(1, 2), "cart", 1, 5.0, 1, "a"), (at(1, 2), "view", 2, 90.0, 1, "a"),
