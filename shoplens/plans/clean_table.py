@@ -140,9 +140,9 @@ def _staged_identity(stored: DataFrame) -> DataFrame:
     return stored.withColumns({c: F.when(~F.col(flag), F.col(c)) for flag, c in LINEAGE.items()})
 
 
-def _with_marks(staged: DataFrame) -> DataFrame:
-    """Two 64-bit hashes beside each row, of its nine staged values; they stand for the row in joins."""
-    return staged.withColumns({f"_mark{i}": row_hash(staged, EVENT_COLUMNS, F.lit(i)) for i in (1, 2)})
+def _with_mark(staged: DataFrame) -> DataFrame:
+    """Two 64-bit hashes of each row's nine staged values in one column ``_mark``; they stand for the row in joins."""
+    return staged.withColumn("_mark", F.struct(*[row_hash(staged, EVENT_COLUMNS, F.lit(i)) for i in (1, 2)]))
 
 
 def _null_safe_match(left: str, right: str, columns: list[str]) -> Column:
@@ -157,36 +157,33 @@ def _null_safe_match(left: str, right: str, columns: list[str]) -> Column:
 def new_clean_rows(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
     """Clean rows of ``staged`` whose staged identity is not yet stored at ``path``, filled as that table is.
 
-    Reads only the day partitions the candidate rows fall in. The list of days
-    is bounded by the calendar, not by the data.
+    Reads only the day partitions that ``staged`` falls in. The list of days
+    is bounded by the calendar, not by the data. Rows are dealt out by their
+    mark once, both to remove repeats and to find those already stored.
     """
-    fills = table_fills(spark, path)
-    candidates = clean_for_storage(drop_duplicate_rows(staged), fills)
-    if not _exists(spark, path):
-        return candidates
-    # Materialise the candidates once in the shared folder: the list of days
-    # and the anti-join then read the same rows, and the lineage is cut.
-    return _anti_join_stored(spark, written_once(candidates, "merge_candidates"), path, fills)
+    distinct = drop_duplicate_rows(_with_mark(staged), "_mark")
+    return clean_for_storage(_not_stored(spark, distinct, staged, path), table_fills(spark, path))
 
 
 def not_yet_stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Those of ``rows``, in the stored layout, that the table at ``path`` lacks."""
-    return _anti_join_stored(spark, rows, path, table_fills(spark, path)) if _exists(spark, path) else rows
+    staged = _staged_identity(rows).select(*EVENT_COLUMNS)
+    return clean_for_storage(_not_stored(spark, _with_mark(staged), staged, path), table_fills(spark, path))
 
 
-def _anti_join_stored(spark: SparkSession, candidates: DataFrame, path: str, fills: dict) -> DataFrame:
-    days = [r[0] for r in candidates.select(PARTITION_COLUMN).distinct().collect()]
-    stored = read_stored(spark, path)
+def _not_stored(spark: SparkSession, marked: DataFrame, staged: DataFrame, path: str) -> DataFrame:
+    """The staged values of ``marked`` rows that the table lacks; ``staged`` holds the same events and tells their days."""
+    if not _exists(spark, path):
+        return marked.select(*EVENT_COLUMNS)
+    days = [r[0] for r in staged.select(event_day("eventTime")).distinct().collect()]
     known = [d for d in days if d is not None]
     part = F.col(PARTITION_COLUMN)
     keep = part.isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
+    if None in days:
         keep = keep | part.isNull()
     # The stored rows are many, so only their marks are shuffled.
-    existing = _with_marks(_staged_identity(stored.where(keep))).select("_mark1", "_mark2")
-    fresh = _with_marks(_staged_identity(candidates)).join(existing, ["_mark1", "_mark2"], "left_anti").select(*EVENT_COLUMNS)
-    # Restore the filled values of the surviving candidates.
-    return clean_for_storage(fresh, fills)
+    existing = _with_mark(_staged_identity(read_stored(spark, path).where(keep))).select("_mark")
+    return marked.join(existing, "_mark", "left_anti").select(*EVENT_COLUMNS)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -41,7 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.cleaning import fill_defaults, filter_valid_events, stage_events
 from shoplens.operators.sessions import conversion_funnel
-from shoplens.plans.clean_table import STORED_SCHEMA, append_clean_rows, merge_events, new_clean_rows, not_yet_stored
+from shoplens.plans.clean_table import STORED_SCHEMA, append_clean_rows, new_clean_rows, not_yet_stored
 from shoplens.schema import EVENT_COLUMNS, RAW_SCHEMA
 
 
@@ -90,7 +90,7 @@ def start_clean_stream(raw_stream: DataFrame, table_path: str, checkpoint: str,
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not counters:
-            merge_events(spark, batch, table_path)
+            append_clean_rows(new_clean_rows(spark, stage_events(batch), table_path), table_path)
             return
         folder = os.path.join(checkpoint, "new_rows", str(batch_id))
         written = _complete_write(spark, folder)

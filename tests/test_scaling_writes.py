@@ -1,5 +1,6 @@
 """Work on large tables is spread over tasks: files written by several, read by several, and streams without state."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import cleaning, profile
 from shoplens.plans import clean_table, exports, summaries
 from shoplens.sources import csv as csv_io
+from shoplens.storage import shared_dir
 from shoplens.streaming import clean_stream as cs
 from tests.events import raw_frame
 
@@ -83,3 +85,15 @@ def test_the_funnel_stream_keeps_no_state(spark, scratch):
     assert not os.path.exists(os.path.join(checkpoint, "state"))
     assert [r.sessions for r in cs.read_funnel(spark, facts).collect()] == [50, 0, 0]
     assert spark.read.parquet(facts).count() == 50
+
+
+def test_a_cleaning_stream_writes_its_rows_only_to_the_table(spark, scratch):
+    source, table, checkpoint = (os.path.join(scratch, n) for n in ("in", "table", "checkpoint"))
+    _busy_day(spark).union(_busy_day(spark, 50)).coalesce(1).write.parquet(source)
+    _busy_day(spark, 450).coalesce(1).write.mode("append").parquet(source)
+    others = os.path.join(shared_dir(spark).removeprefix("file:"), "shoplens")
+    before = sorted(glob.glob(f"{others}/merge_*/*"))
+    stream = cs.read_event_stream(spark, source, files_per_trigger=1)
+    cs.run_to_end(lambda: cs.start_clean_stream(stream, table, checkpoint, available_now=True))
+    assert clean_table.read_clean_table(spark, table).count() == 450
+    assert sorted(glob.glob(f"{others}/merge_*/*")) == before
